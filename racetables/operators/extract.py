@@ -18,6 +18,7 @@ from ..schemas import CITY_WIDTH, EVENT_NAME_WIDTH, GROUP_NAME_WIDTH, QUALIFICAT
 from ..functions.charset import decode_cp1251, has_undefined_byte
 from ..sources.pages import latest_pages
 from . import markup
+from .plan import computed_once
 
 # Course heading: group name (greedy, no LF), controls followed by КП, then a length run
 # of digits, points and commas in км or м. Case-sensitive, anchored at the start only.
@@ -105,38 +106,39 @@ def page_texts(listing: DataFrame) -> DataFrame:
 def page_facts(texts: DataFrame) -> DataFrame:
     """Per page: markup elements and every page-level fact the extraction needs.
 
-    Columns: page_name, arrived_at, elements, event_date, date_label, title, has_h1, has_h2,
-    event_name (cleaned, uncut), relay, reason (NULL when the page is accepted).
+    Columns: page_name, arrived_at, bad_encoding, event_date, elements, date_label, title,
+    has_h1, has_h2, event_name (cleaned, uncut), relay, reason (NULL when accepted). The
+    parse and the facts are each computed once per page, however many consumers use them.
     """
-    els = markup.elements(F.col("html"))
-    base = texts.select(
-        "page_name",
-        "arrived_at",
-        "bad_encoding",
-        F.when(~F.col("bad_encoding"), els).alias("elements"),
-        page_date(F.col("page_name")).alias("event_date"),
-    )
+    base = computed_once(
+        texts.select("page_name", "arrived_at", "bad_encoding", "html"),
+        elements=F.when(~F.col("bad_encoding"), markup.elements(F.col("html"))),
+        event_date=page_date(F.col("page_name")),
+    ).drop("html")
     e = F.col("elements")
-    titled = base.select(
-        "*",
-        date_label(F.col("event_date")).alias("date_label"),
-        markup.title_of(e).alias("title"),
-        F.coalesce(F.exists(e, lambda x: x["tag"] == "h1"), F.lit(False)).alias("has_h1"),
-        F.coalesce(F.exists(e, lambda x: x["tag"] == "h2"), F.lit(False)).alias("has_h2"),
-    )
-    named = titled.withColumn(
-        "event_name",
-        F.when(F.col("has_h1") & F.col("event_date").isNotNull(), event_name(F.col("title"), F.col("date_label"))),
-    ).withColumn("relay", is_relay(F.col("event_name")))
+    label = date_label(F.col("event_date"))
+    title = markup.title_of(e)
+    has_h1 = F.coalesce(F.exists(e, lambda x: x["tag"] == "h1"), F.lit(False))
+    name = F.when(has_h1 & F.col("event_date").isNotNull(), event_name(title, label))
+    relay = is_relay(name)
     any_bad_length = F.exists(
         F.filter(e, lambda x: x["tag"] == "h2"), lambda x: bad_length(markup.joined_text(x["nodes"]))
     )
     reason = (
         F.when(F.col("bad_encoding"), F.lit("bad_encoding"))
         .when(F.col("event_date").isNull(), F.lit("bad_date"))
-        .when(~F.col("relay") & F.coalesce(any_bad_length, F.lit(False)), F.lit("bad_number"))
+        .when(~relay & F.coalesce(any_bad_length, F.lit(False)), F.lit("bad_number"))
+    )
+    return computed_once(
+        base,
+        date_label=label,
+        title=title,
+        has_h1=has_h1,
+        has_h2=F.coalesce(F.exists(e, lambda x: x["tag"] == "h2"), F.lit(False)),
+        event_name=name,
+        relay=relay,
+        reason=reason,
     )
-    return named.withColumn("reason", reason)
 
 
 def accepted(facts: DataFrame) -> DataFrame:
@@ -200,27 +202,24 @@ def distances(facts: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Result lines to the nine typed fields; lines that are no result row are dropped.
 
-    Keeps every other input column.
+    Keeps every other input column, plus place_text (the place as printed). One regex
+    replacement per line yields all fields; a line that does not match comes back unchanged.
     """
     line = F.col("line")
-    fields = F.regexp_replace(line, RESULT, _FIELDS)
-    return (
-        lines.withColumn("_f", F.when(F.instr(line, ":") > 0, fields))
-        .where(F.col("_f").isNotNull() & (F.col("_f") != line))
-        .withColumn("_p", F.split(F.col("_f"), _SEP, 9))
-        .select(
-            *[c for c in lines.columns if c != "line"],
-            F.element_at("_p", 1).try_cast("int").alias("position_number"),
-            F.element_at("_p", 2).alias("full_name"),
-            F.element_at("_p", 9).alias("team"),
-            F.nullif(F.element_at("_p", 3), F.lit("")).alias("qualification"),
-            F.element_at("_p", 4).try_cast("int").alias("bib_number"),
-            F.element_at("_p", 5).try_cast("int").alias("birth_year"),
-            finish_place(F.element_at("_p", 8)).alias("finish_position"),
-            F.element_at("_p", 6).alias("result_time"),
-            F.element_at("_p", 7).alias("time_gap"),
-            F.element_at("_p", 8).alias("place_text"),
-        )
+    fields = F.when(F.instr(line, ":") > 0, F.regexp_replace(line, RESULT, _FIELDS))
+    split = computed_once(lines, _f=F.when(fields != line, F.split(fields, _SEP, 9)))
+    return split.where(F.col("_f").isNotNull()).select(
+        *[c for c in lines.columns if c != "line"],
+        F.element_at("_f", 1).try_cast("int").alias("position_number"),
+        F.element_at("_f", 2).alias("full_name"),
+        F.element_at("_f", 9).alias("team"),
+        F.nullif(F.element_at("_f", 3), F.lit("")).alias("qualification"),
+        F.element_at("_f", 4).try_cast("int").alias("bib_number"),
+        F.element_at("_f", 5).try_cast("int").alias("birth_year"),
+        finish_place(F.element_at("_f", 8)).alias("finish_position"),
+        F.element_at("_f", 6).alias("result_time"),
+        F.element_at("_f", 7).alias("time_gap"),
+        F.element_at("_f", 8).alias("place_text"),
     )
 
 

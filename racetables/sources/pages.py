@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.charset import decode_cp1251, has_undefined_byte
+from ..operators.plan import partitions_for
 from ..schemas import PAGE_FILE_SCHEMA
 
 
@@ -32,13 +33,19 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_pages(listing: DataFrame) -> DataFrame:
+# Page parsing is CPU-bound regex work, so tasks get a few megabytes of pages each.
+PAGE_BYTES_PER_TASK = 8 << 20
+
+
+def latest_pages(listing: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per page_name: its latest arrival and those bytes.
 
-    Rows equal in page_name and arrived_at are copies, so the pick is deterministic. The
-    aggregate is per name, so a name uploaded many times costs one small group.
+    Rows equal in page_name and arrived_at are copies, so the pick is deterministic. Pages
+    are hash-partitioned by name into enough partitions for the parse that follows (an
+    explicit count, which adaptive execution keeps); the aggregate reuses that partitioning.
     """
-    return listing.groupBy("page_name").agg(
+    n = partitions or partitions_for(listing, PAGE_BYTES_PER_TASK)
+    return listing.repartition(n, "page_name").groupBy("page_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.max_by("content", "arrived_at").alias("content"),
     )
