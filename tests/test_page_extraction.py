@@ -1,0 +1,93 @@
+"""Page extraction on Spark equals the page-at-a-time Python statement of the rules."""
+
+import datetime
+import struct
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from racetables import catalog
+
+from . import page_rules
+from .conftest import data_dir
+
+
+def _float32(x):
+    return struct.unpack("f", struct.pack("f", x))[0]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def corpus(request, spark):
+    folder = data_dir(request.param)
+    rows = spark.read.parquet(f"{folder}/protocol_pages.parquet").select("page_name", "arrived_at", "content").collect()
+    pages = page_rules.latest_pages([(r[0], r[1], r[2]) for r in rows])
+    return folder, {name: page_rules.parse_page(name, content) for name, content in pages.items()}
+
+
+def test_quarantine(spark, corpus):
+    folder, parsed = corpus
+    got = {r["page_name"]: r["reason"] for r in catalog.quarantine_pages(spark, folder).collect()}
+    assert got == {n: p["reason"] for n, p in parsed.items() if p["reason"]}
+
+
+def test_events(spark, corpus):
+    folder, parsed = corpus
+    got = Counter((r["page_name"], r["event_name"], r["event_date"], r["city"])
+                  for r in catalog.extract_events(spark, folder).collect())
+    want = Counter((n,) + e for n, p in parsed.items() for e in p["events"])
+    assert got == want
+
+
+def test_courses(spark, corpus):
+    folder, parsed = corpus
+    got = Counter((r["page_name"], r["event_date"], r["group_name"], r["cp"], r["length_km"])
+                  for r in catalog.extract_distances(spark, folder).collect())
+    want = Counter((n, c[0], c[1], c[2], _float32(c[3])) for n, p in parsed.items() for c in p["courses"])
+    assert got == want
+
+
+def test_results(spark, corpus):
+    folder, parsed = corpus
+    cols = ["event_date", "group_name", "position_number", "full_name", "team", "qualification", "bib_number",
+            "birth_year", "finish_position", "result_time", "time_gap"]
+    got = Counter((r["page_name"],) + tuple(r[c] for c in cols) for r in catalog.extract_results(spark, folder).collect())
+    want = Counter((n,) + res for n, p in parsed.items() for res in p["results"])
+    assert sum(want.values()) > 0
+    assert got == want
+
+
+def test_block_lines_of_extracted_pages(spark, corpus):
+    folder, parsed = corpus
+    ok = [n for n, p in parsed.items() if not p["reason"] and not p["relay"]]
+    got = Counter(tuple(r) for r in catalog.block_lines(spark, folder).where(F.col("page_name").isin(ok))
+                  .select("page_name", "heading_no", "group_name", "line_no", "line").collect())
+    want = Counter((n,) + line for n in ok for line in parsed[n]["lines"])
+    assert got == want
+
+
+def test_golden_page(spark):
+    # A made-up protocol page in the shape the extraction expects.
+    html = ("<html><body><h1>Кубок &laquo;Весна&raquo;<br>12.05.2024, г. Воронеж</h1>"
+            "<h2>М21, 18 КП, 7,4 км</h2><pre>   1 Иванов Иван     Клуб Азимут  КМС   101 1990 00:45:10   +00:00     1\n"
+            "   2 Петров Пётр     Компас             102 1988 00:47:15   +02:05   = 2\n"
+            "   4 Орлов Денис     Компас       II    104 1999 сошел\n</pre>"
+            "<h2>Ж12, 7 КП, 1800 м</h2><pre>\n   1 Белова Анна     Школа 18     IIю   201 2012 00:18:02   +00:00     1\n</pre>"
+            "</body></html>").encode("cp1251")
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="golden-")
+    spark.createDataFrame([("20240512_rez.htm", datetime.datetime(2024, 5, 13), bytearray(html))],
+                          "page_name string, arrived_at timestamp, content binary") \
+        .write.parquet(f"{folder}/protocol_pages.parquet")
+    events = catalog.extract_events(spark, folder).collect()
+    assert [(e["event_name"], e["city"]) for e in events] == [("Кубок Весна", "Воронеж")]
+    courses = sorted((c["group_name"], c["cp"], round(c["length_km"], 2)) for c in catalog.extract_distances(spark, folder).collect())
+    assert courses == [("Ж12", 7, 1.8), ("М21", 18, 7.4)]
+    results = sorted((r["group_name"], r["full_name"], r["team"], r["qualification"], r["finish_position"])
+                     for r in catalog.extract_results(spark, folder).collect())
+    assert results == [
+        ("Ж12", "Белова Анна", "Школа 18", "IIю", 1),
+        ("М21", "Иванов Иван", "Клуб Азимут", "КМС", 1),
+        ("М21", "Петров Пётр", "Компас", None, 2),
+    ]
