@@ -224,17 +224,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_of(facts: DataFrame) -> DataFrame:
-    """Block lines of the given pages: page_name, event_date, heading_no, group_name, line_no, line."""
+    """Block lines of the given pages: page_name, event_date, heading_no, group_name, line_no, line.
+
+    Headings and block texts are computed once per page; each heading then splits only its
+    own block, so no exploded row carries the other blocks of the page.
+    """
     e = F.col("elements")
-    paired = facts.select(
-        "page_name", "event_date", F.explode(markup.headings_of(e)).alias("h"), markup.blocks_of(e).alias("blocks")
-    ).where(F.col("h.block_no").isNotNull())
-    return paired.select(
+    pages = computed_once(
+        facts.select("page_name", "event_date", "elements"),
+        heads=markup.headings_of(e),
+        blocks=markup.blocks_of(e),
+    )
+    per_heading = pages.select(
+        "page_name",
+        "event_date",
+        F.explode(
+            F.transform(
+                F.filter("heads", lambda h: h["block_no"].isNotNull()),
+                lambda h: F.struct(
+                    h["heading_no"].alias("heading_no"),
+                    h["group_name"].alias("group_name"),
+                    markup.split_lines(F.element_at(F.col("blocks"), h["block_no"] + 1)).alias("lines"),
+                ),
+            )
+        ).alias("h"),
+    )
+    return per_heading.select(
         "page_name",
         "event_date",
         F.col("h.heading_no").alias("heading_no"),
         F.col("h.group_name").alias("group_name"),
-        F.posexplode(markup.split_lines(F.element_at("blocks", F.col("h.block_no") + 1))).alias("line_no", "line"),
+        F.posexplode("h.lines").alias("line_no", "line"),
     )
 
 

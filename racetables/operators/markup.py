@@ -39,11 +39,14 @@ def elements(html: Column) -> Column:
     visible = F.regexp_replace(html, HIDDEN, "<!>")
     tags = F.regexp_extract_all(visible, F.lit(ELEMENT), 1)
     inners = F.regexp_extract_all(visible, F.lit(ELEMENT), 2)
-    return F.transform(
+    # zip_with evaluates each whole-page array once; indexing one array from inside a
+    # lambda over the other would rescan the page for every element.
+    return F.zip_with(
         tags,
-        lambda t, i: F.struct(
+        inners,
+        lambda t, body: F.struct(
             F.lower(t).alias("tag"),
-            F.transform(F.split(F.element_at(inners, i + 1), TAG, -1), decode_entities).alias("nodes"),
+            F.transform(F.split(body, TAG, -1), decode_entities).alias("nodes"),
         ),
     )
 
