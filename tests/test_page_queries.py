@@ -1,0 +1,98 @@
+"""Page-level queries agree with the page-at-a-time statement of the rules."""
+
+from collections import Counter
+
+import pytest
+
+from racetables import catalog
+
+from . import page_rules
+from .conftest import data_dir
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def pages(request, spark):
+    folder = data_dir(request.param)
+    rows = spark.read.parquet(f"{folder}/protocol_pages.parquet").select("page_name", "arrived_at", "content").collect()
+    latest = page_rules.latest_pages([(r[0], r[1], r[2]) for r in rows])
+    readable = {n: c.decode("cp1251") for n, c in latest.items() if 0x98 not in c}
+    return folder, latest, readable
+
+
+def test_decode_pages(spark, pages):
+    folder, latest, readable = pages
+    got = {r["page_name"]: r["html"] for r in catalog.decode_pages(spark, folder).collect()}
+    assert got == {n: readable.get(n) for n in latest}
+
+
+def test_titles_and_tags(spark, pages):
+    folder, _, readable = pages
+    want_titles, want_tags = {}, {}
+    for n, html in readable.items():
+        els = page_rules.elements(html)
+        h1 = [e for e in els if e[0] == "h1"]
+        want_titles[n] = " ".join(s.strip() for s in h1[0][1] if s.strip()) if h1 else None
+        want_tags[n] = (bool(h1), any(e[0] == "h2" for e in els))
+    assert {r["page_name"]: r["title"] for r in catalog.page_titles(spark, folder).collect()} == want_titles
+    assert {r["page_name"]: (r["has_h1"], r["has_h2"]) for r in catalog.pages_with_tag(spark, folder).collect()} == want_tags
+
+
+def test_headings_labels_and_pairing(spark, pages):
+    folder, _, readable = pages
+    want = {}
+    for n, html in readable.items():
+        els = page_rules.elements(html)
+        pres = [i for i, e in enumerate(els) if e[0] == "pre"]
+        for k, (pos, e) in enumerate([(i, e) for i, e in enumerate(els) if e[0] == "h2"]):
+            after = [j for j, p in enumerate(pres) if p > pos]
+            label = "".join(s.strip() for s in e[1]).split(",")[0]
+            want[(n, k)] = ("".join(e[1]), label, after[0] if after else None)
+    heads = {(r["page_name"], r["heading_no"]): r["heading"] for r in catalog.page_headings(spark, folder).collect()}
+    labels = {(r["page_name"], r["heading_no"]): r["group_name"] for r in catalog.group_labels(spark, folder).collect()}
+    blocks = {(r["page_name"], r["heading_no"]): r["block_no"] for r in catalog.pair_headings_with_blocks(spark, folder).collect()}
+    assert {k: (heads[k], labels[k], blocks[k]) for k in heads} == want
+
+
+def test_relay_and_names(spark, pages):
+    folder, latest, _ = pages
+    parsed = {n: page_rules.parse_page(n, c) for n, c in latest.items()}
+    relay = {r["page_name"]: r["is_relay"] for r in catalog.drop_relay_pages(spark, folder).collect()}
+    for n, is_relay in relay.items():
+        assert parsed[n]["relay"] == is_relay
+    counts = {r["page_name"]: (r["is_relay"], r["events"], r["courses"], r["results"])
+              for r in catalog.page_extract_counts(spark, folder).collect()}
+    want = {n: (p["relay"], len(p["events"]), len(p["courses"]), len(p["results"]))
+            for n, p in parsed.items() if not p["reason"]}
+    assert counts == want
+
+
+def test_unparsed_lines(spark, pages):
+    folder, latest, readable = pages
+    got = Counter((r["page_name"], r["heading_no"], r["line_no"]) for r in catalog.unparsed_lines(spark, folder).collect())
+    want = Counter()
+    for n, html in readable.items():
+        els = page_rules.elements(html)
+        pres = [i for i, e in enumerate(els) if e[0] == "pre"]
+        for k, (pos, e) in enumerate([(i, e) for i, e in enumerate(els) if e[0] == "h2"]):
+            after = [p for p in pres if p > pos]
+            if not after:
+                continue
+            for m, line in enumerate("".join(els[after[0]][1]).splitlines()):
+                if line.strip() and not page_rules.RESULT.match(line):
+                    want[(n, k, m)] += 1
+    assert got == want
+
+
+def test_group_winners(spark, pages):
+    folder, latest, _ = pages
+    parsed = {n: page_rules.parse_page(n, c) for n, c in latest.items()}
+    events = {(e[1], e[0], e[2]) for p in parsed.values() for e in p["events"]}
+    want = set()
+    for p in parsed.values():
+        for r in p["results"]:
+            if r[8] == 1:
+                for d, name, city in events:
+                    if d == r[0]:
+                        want.add((d, name, city, r[1], r[3], r[7], r[4], r[9]))
+    got = {tuple(r) for r in catalog.group_winners(spark, folder).collect()}
+    assert got == want and got
