@@ -37,6 +37,13 @@ RESULT = (
     rf"(\+[0-9]{{2}}:[0-9]{{2}}){WS}+"
     rf"(={WS}*[0-9]+|[0-9]+){WS}*(.*)"
 )
+# The fixed-format tail every result line must contain (last bib digit, birth year, time,
+# gap, place). Finding it is linear, so lines that cannot match (non-finishers, hour-long
+# gaps, notes in the place column) are dropped before the full pattern, whose lazy team
+# would otherwise retry every split of the line before failing.
+RESULT_TAIL = (
+    rf"[0-9]{WS}+[0-9]{{4}}{WS}+[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{WS}+\+[0-9]{{2}}:[0-9]{{2}}{WS}+(?:={WS}*)?[0-9]"
+)
 # One replacement pulls all fields out with a single match; the team goes last so that a
 # separator inside it cannot shift the other fields.
 _SEP = "\x00"
@@ -206,7 +213,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     replacement per line yields all fields; a line that does not match comes back unchanged.
     """
     line = F.col("line")
-    fields = F.when(F.instr(line, ":") > 0, F.regexp_replace(line, RESULT, _FIELDS))
+    fields = F.when(line.rlike(RESULT_TAIL), F.regexp_replace(line, RESULT, _FIELDS))
     split = computed_once(lines, _f=F.when(fields != line, F.split(fields, _SEP, 9)))
     return split.where(F.col("_f").isNotNull()).select(
         *[c for c in lines.columns if c != "line"],
