@@ -27,12 +27,13 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def partitions_for(df: DataFrame, bytes_per_task: int, minimum: int | None = None) -> int:
-    """Partition count that gives each task about ``bytes_per_task`` of input, and at least
-    the cluster's default parallelism."""
+def partitions_for(df: DataFrame, bytes_per_task: int, maximum: int, minimum: int | None = None) -> int:
+    """Partition count that gives each task about ``bytes_per_task`` of input, at least twice
+    the cluster's default parallelism and at most ``maximum`` (shuffle blocks grow with the
+    product of map and reduce tasks, so the count stays bounded on very large inputs)."""
     spark = df.sparkSession
-    floor = minimum or spark.sparkContext.defaultParallelism
+    floor = minimum or 2 * spark.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     if not size:
         return floor
-    return max(floor, math.ceil(size / bytes_per_task))
+    return max(floor, min(maximum, math.ceil(size / bytes_per_task)))

@@ -33,8 +33,10 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Page parsing is CPU-bound regex work, so tasks get a few megabytes of pages each.
-PAGE_BYTES_PER_TASK = 8 << 20
+# Page parsing is CPU-bound regex work, so tasks get tens of megabytes of pages each; the
+# cap keeps a 100 TB corpus at about a gigabyte per task instead of millions of partitions.
+PAGE_BYTES_PER_TASK = 32 << 20
+MAX_PAGE_PARTITIONS = 100_000
 
 
 def latest_pages(listing: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def latest_pages(listing: DataFrame, partitions: int | None = None) -> DataFrame
     are hash-partitioned by name into enough partitions for the parse that follows (an
     explicit count, which adaptive execution keeps); the aggregate reuses that partitioning.
     """
-    n = partitions or partitions_for(listing, PAGE_BYTES_PER_TASK)
+    n = partitions or partitions_for(listing, PAGE_BYTES_PER_TASK, MAX_PAGE_PARTITIONS)
     return listing.repartition(n, "page_name").groupBy("page_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.max_by("content", "arrived_at").alias("content"),
