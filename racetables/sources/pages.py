@@ -19,14 +19,12 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder: page_name (last path segment as named), length, content.
 
     No recursion and no extension filter. Spark's binary-file source skips empty files and
-    names starting with '_' or '.'. The name is taken from ``path`` and URL-decoded, so
-    spaces stay spaces.
+    names starting with '_' or '.'. The name is the last segment of ``path``, which keeps
+    spaces and other characters as named.
     """
     files = spark.read.format("binaryFile").load(folder)
-    name = F.reflect(F.lit("java.net.URLDecoder"), F.lit("decode"),
-                     F.substring_index(F.regexp_replace("path", r"\+", "%2B"), "/", -1), F.lit("UTF-8"))
     return files.select(
-        name.alias("page_name"),
+        F.substring_index(F.col("path"), "/", -1).alias("page_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("length"),
         F.col("content"),
