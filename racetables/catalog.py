@@ -355,3 +355,12 @@ def event_summary(spark: SparkSession, folder: str) -> DataFrame:
 def course_catalog(spark: SparkSession, folder: str) -> DataFrame:
     ev, gr, _, rs = _warehouse(spark, folder)
     return reports.course_catalog(ev, gr, rs)
+
+
+def course_pace(spark: SparkSession, folder: str) -> DataFrame:
+    ev, gr, _, rs = _warehouse(spark, folder)
+    return reports.course_pace(ev, gr, rs)
+
+
+def club_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.club_seasons(read_table(spark, folder, "raw_results"))
