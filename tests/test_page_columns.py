@@ -1,0 +1,110 @@
+"""Column-level page queries agree with the Python statement of the rules."""
+
+from collections import Counter
+
+import pytest
+
+from racetables import catalog
+from racetables.sources.tables import read_table
+
+from . import page_rules
+from .conftest import data_dir
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def pages(request, spark):
+    folder = data_dir(request.param)
+    rows = spark.read.parquet(f"{folder}/protocol_pages.parquet").select("page_name", "arrived_at", "content").collect()
+    latest = page_rules.latest_pages([(r[0], r[1], r[2]) for r in rows])
+    readable = {n: page_rules.elements(c.decode("cp1251")) for n, c in latest.items() if 0x98 not in c}
+    return folder, latest, readable
+
+
+def _title(els):
+    h1 = [e for e in els if e[0] == "h1"]
+    return " ".join(s.strip() for s in h1[0][1] if s.strip()) if h1 else None
+
+
+def test_clean_city_names(spark, pages):
+    folder = pages[0]
+    cities = {r["city"] for r in read_table(spark, folder, "raw_events").collect() if r["city"] is not None}
+    cities |= {r["city"] for r in read_table(spark, folder, "race_events").collect() if r["city"] is not None}
+    got = {r["city"]: r["cleaned"] for r in catalog.clean_city_names(spark, folder).collect()}
+    assert got == {c: page_rules.clean_city(c) for c in cities}
+
+
+def test_titles_names_and_cities(spark, pages):
+    folder, _, readable = pages
+    titles = {n: _title(els) for n, els in readable.items()}
+    cleaned = {r["page_name"]: r["cleaned"] for r in catalog.clean_text_titles(spark, folder).collect()}
+    assert cleaned == {n: page_rules.clean_text(t) for n, t in titles.items()}
+    names = {r["page_name"]: r["event_name"] for r in catalog.event_names(spark, folder).collect()}
+    want = {}
+    for n, t in titles.items():
+        d = page_rules.page_date(n)
+        if t is not None and d is not None:
+            want[n] = page_rules.clean_text(t.split(d.strftime("%d.%m.%Y"))[0])
+    assert names == want
+    cities = {r["page_name"]: r["city"] for r in catalog.event_cities(spark, folder).collect()}
+    want_c = {}
+    for n, t in titles.items():
+        if t is None:
+            continue
+        found = [page_rules.clean_city(m.group(1)) for m in page_rules.CITY.finditer(t)]
+        found = [c for c in found if c]
+        want_c[n] = found[-1].split()[0] if found else None
+    assert cities == want_c
+
+
+def test_course_headings_and_lengths(spark, pages):
+    folder, _, readable = pages
+    want_courses, want_lengths = {}, {}
+    for n, els in readable.items():
+        for k, e in enumerate([e for e in els if e[0] == "h2"]):
+            m = page_rules.COURSE.match("".join(e[1]))
+            if not m:
+                continue
+            value = page_rules.length_number(m.group(3))
+            km = None if value is None else float(f"{round(value / (1000 if m.group(4) == 'м' else 1), 2):.2f}")
+            want_lengths[(n, k)] = (m.group(3), m.group(4), km)
+            if km is not None:
+                want_courses[(n, k)] = (m.group(1)[:20], int(m.group(2)), km)
+    lengths = {(r["page_name"], r["heading_no"]): (r["length_text"], r["unit"],
+               None if r["length_km"] is None else round(r["length_km"], 2)) for r in catalog.lengths_km(spark, folder).collect()}
+    assert lengths == want_lengths
+    courses = {(r["page_name"], r["heading_no"]): (r["group_name"], r["cp"], round(r["length_km"], 2))
+               for r in catalog.parse_course_headings(spark, folder).collect()}
+    assert courses == want_courses
+
+
+def test_result_lines_and_places(spark, pages):
+    folder, _, readable = pages
+    want = Counter()
+    places = {}
+    for n, els in readable.items():
+        pres = [i for i, e in enumerate(els) if e[0] == "pre"]
+        for k, (pos, e) in enumerate([(i, e) for i, e in enumerate(els) if e[0] == "h2"]):
+            after = [p for p in pres if p > pos]
+            if not after:
+                continue
+            for m, line in enumerate("".join(els[after[0]][1]).splitlines()):
+                r = page_rules.RESULT.match(line)
+                if r:
+                    f = r.groups()
+                    want[(n, k, m, f[1], f[2], f[3])] += 1
+                    places[(n, k, m)] = (f[8], f[8].startswith("="), int(f[8].replace("=", "").strip()))
+    got = Counter((r["page_name"], r["heading_no"], r["line_no"], r["full_name"], r["team"], r["qualification"])
+                  for r in catalog.parse_result_lines(spark, folder).collect())
+    assert got == want
+    got_places = {(r["page_name"], r["heading_no"], r["line_no"]): (r["place_text"], r["tied"], r["finish_position"])
+                  for r in catalog.finish_places(spark, folder).collect()}
+    assert got_places == places
+
+
+def test_page_log_rows(spark, pages):
+    folder, latest, _ = pages
+    logged = {r["page_name"] for r in read_table(spark, folder, "page_log").collect() if r["page_name"] is not None}
+    want = {n for n, c in latest.items() if n not in logged and not page_rules.parse_page(n, c)["reason"]}
+    rows = catalog.page_log_rows(spark, folder).collect()
+    assert {r["page_name"] for r in rows} == want
+    assert all(str(r["log_date"]) == "2026-01-01" for r in rows)
