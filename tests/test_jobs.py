@@ -179,7 +179,8 @@ def test_clashing_keys_are_salted(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "name string, year int")
     natural = [F.col("name"), F.col("year")]
     taken = rows.where("name = 'b'").select(natural_key_hash(*natural).alias("id"))
-    keyed = {r["name"]: r["id"] for r in with_unique_keys(rows, "id", natural, taken).collect()}
+    staging = new_work_dir(spark, "keys-test")
+    keyed = {r["name"]: r["id"] for r in with_unique_keys(rows, "id", natural, taken, staging).collect()}
     plain = {r["name"]: r["id"] for r in rows.select("name", natural_key_hash(*natural).alias("id")).collect()}
     assert keyed["a"] == plain["a"] and keyed["c"] == plain["c"]
     assert keyed["b"] != plain["b"] and len(set(keyed.values())) == 3
