@@ -195,7 +195,7 @@ LOG_RUN_TS = "2026-01-01 06:00:00"
 
 def page_log_rows(spark: SparkSession, folder: str, run_ts: str = LOG_RUN_TS) -> DataFrame:
     fresh = pagelog.new_pages(_listing(spark, folder), read_table(spark, folder, "page_log"))
-    facts = extract.page_facts(extract.page_texts(fresh))
+    facts = extract.page_facts(extract.decoded(fresh))
     return pagelog.page_log_rows(extract.accepted(facts), F.lit(run_ts))
 
 

@@ -101,7 +101,11 @@ def bad_length(heading: Column) -> Column:
 
 def page_texts(listing: DataFrame) -> DataFrame:
     """Latest version of every page, decoded: page_name, arrived_at, html, bad_encoding."""
-    latest = latest_pages(listing)
+    return decoded(latest_pages(listing))
+
+
+def decoded(latest: DataFrame) -> DataFrame:
+    """Pages already reduced to one row per name, decoded."""
     return latest.select(
         "page_name",
         "arrived_at",

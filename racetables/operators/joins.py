@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 DEFAULT_SALTS = 16
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", salts: int = DEFAULT_SALTS) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", salts: int = DEFAULT_SALTS,
+                null_safe: bool = False) -> DataFrame:
     """``big.join(small, on, how)`` with the big side's keys spread over ``salts`` buckets.
 
     ``how`` is one of inner, left, left_semi or left_anti (the big side keeps its rows).
+    With ``null_safe``, NULL keys match NULL keys; the join still runs on plain equality of
+    a text form of each key and a NULL flag, and the result keeps the big side's keys.
     """
+    if null_safe:
+        def aux(df: DataFrame) -> list:
+            return [c for i, k in enumerate(on) for c in (
+                F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_nk{i}"), F.col(k).isNull().alias(f"_nn{i}"))]
+        keys = [f"_n{t}{i}" for i in range(len(on)) for t in ("k", "n")]
+        left = big.select("*", *aux(big))
+        right = small.select(*[c for c in small.columns if c not in on], *aux(small))
+        return salted_join(left, right, keys, how, salts).drop(*keys)
     if salts <= 1:
         return big.join(small, on, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.charset import decode_cp1251, has_undefined_byte
-from ..operators.plan import partitions_for
+from ..operators.plan import estimated_bytes, partitions_for
 from ..schemas import PAGE_FILE_SCHEMA
 
 
@@ -35,20 +35,27 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
 # cap keeps a 100 TB corpus at about a gigabyte per task instead of millions of partitions.
 PAGE_BYTES_PER_TASK = 32 << 20
 MAX_PAGE_PARTITIONS = 100_000
+# Listings up to this size are spread explicitly for parallelism; larger ones rely on
+# partial aggregation and adaptive partition sizing.
+SMALL_LISTING_BYTES = 2 << 30
 
 
 def latest_pages(listing: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per page_name: its latest arrival and those bytes.
 
-    Rows equal in page_name and arrived_at are copies, so the pick is deterministic. Pages
-    are hash-partitioned by name into enough partitions for the parse that follows (an
-    explicit count, which adaptive execution keeps); the aggregate reuses that partitioning.
+    Rows equal in page_name and arrived_at are copies, so the pick is deterministic. On a
+    large listing the aggregate is left to Spark's partial aggregation, which collapses the
+    copies and old uploads of a name inside each input task before the shuffle, so a name
+    uploaded very many times still moves one row per task. A small listing is instead
+    spread by name over an explicit partition count, so the CPU-bound parse that follows
+    gets every core.
     """
+    size = estimated_bytes(listing)
+    pick = [F.max("arrived_at").alias("arrived_at"), F.max_by("content", "arrived_at").alias("content")]
+    if partitions is None and (size is None or size > SMALL_LISTING_BYTES):
+        return listing.groupBy("page_name").agg(*pick)
     n = partitions or partitions_for(listing, PAGE_BYTES_PER_TASK, MAX_PAGE_PARTITIONS)
-    return listing.repartition(n, "page_name").groupBy("page_name").agg(
-        F.max("arrived_at").alias("arrived_at"),
-        F.max_by("content", "arrived_at").alias("content"),
-    )
+    return listing.repartition(n, "page_name").groupBy("page_name").agg(*pick)
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
