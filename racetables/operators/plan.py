@@ -22,7 +22,7 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a DataFrame, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

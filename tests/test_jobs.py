@@ -184,3 +184,12 @@ def test_clashing_keys_are_salted(spark):
     plain = {r["name"]: r["id"] for r in rows.select("name", natural_key_hash(*natural).alias("id")).collect()}
     assert keyed["a"] == plain["a"] and keyed["c"] == plain["c"]
     assert keyed["b"] != plain["b"] and len(set(keyed.values())) == 3
+
+
+def test_size_estimate_drives_page_partitions(spark):
+    from racetables.operators.plan import estimated_bytes
+    from racetables.sources.pages import latest_pages
+
+    listing = read_table(spark, data_dir("sf0.01"), "protocol_pages")
+    assert estimated_bytes(listing) > 0
+    assert latest_pages(listing).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
