@@ -193,3 +193,43 @@ def test_size_estimate_drives_page_partitions(spark):
     listing = read_table(spark, data_dir("sf0.01"), "protocol_pages")
     assert estimated_bytes(listing) > 0
     assert latest_pages(listing).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_replayed_stream_batch_changes_nothing(spark):
+    from racetables.streaming.ingest import process_arrivals
+
+    folder = data_dir("sf0.001")
+    work = new_work_dir(spark, "replay-test")
+    wh = seeded(spark, folder, work)
+    arrivals = read_table(spark, folder, "protocol_pages").select("page_name", "arrived_at", "content")
+    process_arrivals(spark, arrivals, wh, f"{work}/ingest", 0)
+    first = sorted(map(tuple, ingested_results(spark, f"{work}/ingest").collect()), key=repr)
+    before = counts(wh)
+    process_arrivals(spark, arrivals, wh, f"{work}/ingest", 0)
+    assert counts(wh) == before
+    assert sorted(map(tuple, ingested_results(spark, f"{work}/ingest").collect()), key=repr) == first
+
+
+def test_daily_run_retried_after_failure_equals_clean_run(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    listing = read_table(spark, folder, "protocol_pages")
+    clean_work = new_work_dir(spark, "daily-clean")
+    clean = seeded(spark, folder, clean_work)
+    want = sorted(map(tuple, jobs.daily_run(spark, listing, clean, f"{clean_work}/runs", "2026-01-01 06:00:00").collect()), key=repr)
+
+    real_load = jobs.load_job
+    calls = {"n": 0}
+
+    def failing_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated failure during the load")
+        return real_load(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "load_job", failing_once)
+    work = new_work_dir(spark, "daily-retry")
+    wh = seeded(spark, folder, work)
+    got = sorted(map(tuple, jobs.daily_run(spark, listing, wh, f"{work}/runs", "2026-01-01 06:00:00").collect()), key=repr)
+    assert calls["n"] == 2
+    assert got == want
+    assert counts(wh) == counts(clean)
