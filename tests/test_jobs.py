@@ -233,3 +233,15 @@ def test_daily_run_retried_after_failure_equals_clean_run(spark, monkeypatch):
     assert calls["n"] == 2
     assert got == want
     assert counts(wh) == counts(clean)
+
+
+def test_setup_keeps_existing_tables(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, new_work_dir(spark, "partial-setup"))
+    adopt_table(wh, "race_events", read_table(spark, folder, "race_events"))
+    adopt_table(wh, "page_log", read_table(spark, folder, "page_log"))
+    rows = {r["table_name"]: r["rows"] for r in wh.setup().collect()}
+    assert rows["race_events"] == read_table(spark, folder, "race_events").count()
+    assert rows["page_log"] == read_table(spark, folder, "page_log").count()
+    assert rows["group_params"] == rows["participants"] == rows["race_results"] == 0
+    assert {r["table_name"]: r["rows"] for r in wh.setup().collect()} == rows
