@@ -19,12 +19,17 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in columns], F.inline(F.array(packed)))
 
 
+#: The optimizer takes data whose size it doesn't know for larger than this.
+UNKNOWN_BYTES = 1 << 60
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a DataFrame, or None when unavailable."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
+    return size if size < UNKNOWN_BYTES else None
 
 
 def partitions_for(df: DataFrame, bytes_per_task: int, maximum: int, minimum: int | None = None) -> int:

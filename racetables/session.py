@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +38,13 @@ def shared_dir(spark: SparkSession) -> str | None:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's staged data.
 
-    Raises when the session names no shared folder: staged data must live where every
-    executor can read it, never on one machine's local disk.
+    Staged data must live where every executor can read it. A session on one machine that names
+    no checkpoint folder gets a temporary one; on a cluster that is an error.
     """
     root = shared_dir(spark)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="racetables-"))
+        root = shared_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; staged data needs a shared folder")
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
