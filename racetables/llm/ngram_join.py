@@ -192,7 +192,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     one = info.groupBy("set_key").agg(F.min(order).alias("one"))
     members = one.join(clusters, F.col("set_key") == F.col("node")).join(sizes, "component")
     members = stored(members.select("set_key", F.col("component").alias("cluster"), "size", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")), "members")
-    with_text = members.join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
+    # The members grow with the corpus, so they are never broadcast, however few they are.
+    with_text = members.hint("merge").join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
     with_text = with_text.select("set_key", "cluster", "size", "text")
     joined = connected_components(stored(links(with_text, words, percent), "links"), f"{work}/groups")
 
