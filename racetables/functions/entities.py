@@ -13,29 +13,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# What the numbers 128 to 159 stand for in Windows-1252; five are undefined there and stay.
+WINDOWS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
+
+
 def _name_map() -> Column:
     names = sorted(name2codepoint)
     return F.create_map(*[x for name in names for x in (F.lit(name), F.lit(chr(name2codepoint[name])))])
 
 
 def code_point_char(number: Column) -> Column:
-    """The character of a Unicode code point; U+FFFD for NUL, surrogates or out of range."""
+    """The character of a Unicode code point; U+FFFD for NUL, surrogates or out of range.
+
+    128 to 159 are read as Windows-1252, as browsers do: pages made with Windows tools write
+    dashes and quotes that way."""
     valid = (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     safe = F.when(valid, number).otherwise(F.lit(0xFFFD))
-    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+    windows = F.substr(F.lit(WINDOWS), (safe - 127).cast("int"), F.lit(1))
+    return F.when(safe.between(128, 159), windows).otherwise(F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32"))
 
 
 def _decode_piece(piece: Column, names: Column) -> Column:
     """Decode the reference at the start of a piece that followed an '&'."""
-    dec = F.regexp_extract(piece, r"^#([0-9]{1,8});?", 1)
-    hexa = F.regexp_extract(piece, r"^#[xX]([0-9a-fA-F]{1,7});?", 1)
+    dec = F.regexp_extract(piece, r"^#0*([0-9]+);?", 1)
+    hexa = F.regexp_extract(piece, r"^#[xX]0*([0-9a-fA-F]+);?", 1)
     name = F.regexp_extract(piece, r"^([A-Za-z][A-Za-z0-9]*);", 1)
     named = F.try_element_at(names, name)
     return (
-        F.when(dec != "", F.concat(code_point_char(dec.cast("bigint")), F.regexp_replace(piece, r"^#[0-9]{1,8};?", "")))
-        .when(hexa != "", F.concat(code_point_char(F.conv(hexa, 16, 10).cast("bigint")),
-                                   F.regexp_replace(piece, r"^#[xX][0-9a-fA-F]{1,7};?", "")))
-        .when(named.isNotNull(), F.concat(named, F.substring(piece, F.length(name) + 2, 1 << 30)))
+        F.when(dec != "", F.concat(code_point_char(F.when(F.length(dec) <= 8, dec.cast("bigint")).otherwise(0)), F.regexp_replace(piece, r"^#[0-9]+;?", "")))
+        .when(hexa != "", F.concat(code_point_char(F.when(F.length(hexa) <= 7, F.conv(hexa, 16, 10).cast("bigint")).otherwise(0)),
+                                   F.regexp_replace(piece, r"^#[xX][0-9a-fA-F]+;?", "")))
+        .when(named.isNotNull(), F.concat(named, F.substr(piece, F.length(name) + 2)))
         .when(piece.startswith("amp"), F.concat(F.lit("&"), F.substring(piece, 4, 1 << 30)))
         .otherwise(F.concat(F.lit("&"), piece))
     )

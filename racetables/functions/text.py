@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from .patterns import RU, WS
 
+# White space and hyphens, as the inside of a character class.
+EDGE = r"\-\t-\r\x1c-\x1f\x85\p{Z}"
+
 
 def trim_ws(col: Column) -> Column:
     """Strip Unicode white space (no-break space included) from both ends."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(col, rf"^{WS}+|(?<!{WS}){WS}+$", "")
 
 
 def clean_text(col: Column) -> Column:
@@ -35,7 +38,7 @@ def clean_city(col: Column) -> Column:
     capitalised with the rest lower case; a standalone И becomes и; under three characters
     gives NULL.
     """
-    city = F.regexp_replace(col, rf"^(?:{WS}|-)+|(?:{WS}|-)+$", "")
+    city = F.regexp_replace(col, rf"^[{EDGE}]+|(?<![{EDGE}])[{EDGE}]+$", "")
     city = F.regexp_replace(city, rf"{WS}+", " ")
     city = F.regexp_replace(city, rf"[^{RU}\-\t-\r\x1c-\x1f\x85\p{{Z}}]", "")
     city = trim_ws(city)

@@ -21,7 +21,8 @@ HIDDEN = (
     r"|<script(?:[\s/][^>]*)?>.*?(?:</script\s*>|\z)"
     r"|<style(?:[\s/][^>]*)?>.*?(?:</style\s*>|\z)"
 )
-ELEMENT = r"(?is)<(h1|h2|pre)(?:[\s/][^>]*)?>(.*?)(?:</\1\s*>|\z)"
+# An element without its closing tag ends where the next one starts.
+ELEMENT = r"(?is)<(h1|h2|pre)(?:[\s/][^>]*)?>(.*?)(?:</\1\s*>|(?=<(?:h1|h2|pre)[\s/>])|\z)"
 TAG = r"</?[A-Za-z][^>]*>|<![^>]*>|<\?[^>]*>"
 
 ELEMENT_TYPE = "array<struct<tag:string,nodes:array<string>>>"

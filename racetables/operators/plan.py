@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +28,3 @@ def estimated_bytes(df: DataFrame) -> int | None:
     except Exception:
         return None
     return size if size < UNKNOWN_BYTES else None
-
-
-def partitions_for(df: DataFrame, bytes_per_task: int, maximum: int, minimum: int | None = None) -> int:
-    """Partition count that gives each task about ``bytes_per_task`` of input, at least twice
-    the cluster's default parallelism and at most ``maximum`` (shuffle blocks grow with the
-    product of map and reduce tasks, so the count stays bounded on very large inputs)."""
-    spark = df.sparkSession
-    floor = minimum or 2 * spark.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    if not size:
-        return floor
-    return max(floor, min(maximum, math.ceil(size / bytes_per_task)))

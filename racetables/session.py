@@ -10,12 +10,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "racetables") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "racetables") -> SparkSession:
     """A session tuned for the ETL: ANSI off-by-default casts are avoided, AQE on, UTC time."""
+    builder = SparkSession.builder
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

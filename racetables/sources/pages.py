@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.charset import decode_cp1251, has_undefined_byte
-from ..operators.plan import estimated_bytes, partitions_for
+from ..operators.plan import estimated_bytes
 from ..schemas import PAGE_FILE_SCHEMA
+from ..session import new_work_dir
 
 
 def read_page_table(spark: SparkSession, path: str) -> DataFrame:
@@ -31,31 +34,36 @@ def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Page parsing is CPU-bound regex work, so tasks get tens of megabytes of pages each; the
-# cap keeps a 100 TB corpus at about a gigabyte per task instead of millions of partitions.
+# Page parsing is CPU-bound regex work, so tasks get tens of megabytes of pages each.
 PAGE_BYTES_PER_TASK = 32 << 20
-MAX_PAGE_PARTITIONS = 100_000
-# Listings up to this size are spread explicitly for parallelism; larger ones rely on
-# partial aggregation and adaptive partition sizing.
-SMALL_LISTING_BYTES = 2 << 30
+# A list of wanted pages up to this size is sent to every task that scans pages.
+BROADCAST_BYTES = 10 << 20
 
 
-def latest_pages(listing: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per page_name: its latest arrival and those bytes.
+def latest_pages(listing: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """One row per page_name: its latest arrival and those bytes, without the names in ``skip``.
 
-    Rows equal in page_name and arrived_at are copies, so the pick is deterministic. On a
-    large listing the aggregate is left to Spark's partial aggregation, which collapses the
-    copies and old uploads of a name inside each input task before the shuffle, so a name
-    uploaded very many times still moves one row per task. A small listing is instead
-    spread by name over an explicit partition count, so the CPU-bound parse that follows
-    gets every core.
+    Names and arrival times are picked first, from these two small columns, and written to the
+    shared folder. Page bytes are read after that, and those of no wanted page are dropped where
+    they are scanned. Rows equal in page_name and arrived_at are copies, of which one is kept.
+    The number of partitions follows the size of the listing.
     """
-    size = estimated_bytes(listing)
-    pick = [F.max("arrived_at").alias("arrived_at"), F.max_by("content", "arrived_at").alias("content")]
-    if partitions is None and (size is None or size > SMALL_LISTING_BYTES):
-        return listing.groupBy("page_name").agg(*pick)
-    n = partitions or partitions_for(listing, PAGE_BYTES_PER_TASK, MAX_PAGE_PARTITIONS)
-    return listing.repartition(n, "page_name").groupBy("page_name").agg(*pick)
+    spark = listing.sparkSession
+    newest = listing.groupBy("page_name").agg(F.max("arrived_at").alias("latest"))
+    if skip is not None:
+        newest = newest.join(skip, "page_name", "left_anti")
+    path = new_work_dir(spark, "wanted-pages")
+    newest.write.parquet(path)
+    wanted = spark.read.parquet(path).select(F.col("page_name").alias("wanted"), "latest")
+
+    partitions = max(2 * spark.sparkContext.defaultParallelism, math.ceil((estimated_bytes(listing) or 0) / PAGE_BYTES_PER_TASK))
+    match = (F.col("page_name") == F.col("wanted")) & (F.col("arrived_at") == F.col("latest"))
+    if (estimated_bytes(wanted) or BROADCAST_BYTES) < BROADCAST_BYTES:
+        pages = listing.join(F.broadcast(wanted), match, "left_semi").repartition(partitions, "page_name", "arrived_at")
+    else:
+        # The join deals all pages by name; the aggregate below reuses that.
+        pages = listing.join(wanted.repartition(partitions, "wanted", "latest"), match, "left_semi")
+    return pages.groupBy("page_name", "arrived_at").agg(F.first("content").alias("content"))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:

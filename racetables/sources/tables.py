@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import (
@@ -32,8 +30,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
-    single = os.path.join(folder, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in folder else os.path.join(folder, name)
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
