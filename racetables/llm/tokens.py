@@ -12,6 +12,7 @@ import functools
 import json
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -24,6 +25,20 @@ ODD = re.compile(r"[\x01\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 PIECES = re.compile(f"\n(?=[^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]+[^{SPACE}]*")
 CACHED_PIECES = 700_000
 
+#: A piece without white space, but for a blank before it.
+PLAIN = re.compile(f" ?[^{SPACE}]+")
+
+#: A piece of Latin or Cyrillic letters and then punctuation, which byte-level pre-tokenizers split
+#: between the two and nowhere else.
+WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+)([!-/:-@\[-`{-~]*)")
+
+
+def _as_bytes(text: str) -> str:
+    """The text as byte-level models see it, with a printable character for each UTF-8 byte."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(text)[0][0]
+
 
 class _Codes(dict):
     """Numbers pieces in the order they are first seen; ``new`` holds those not encoded yet."""
@@ -56,6 +71,8 @@ class TextEncoder:
         )
         self.line_feed = self._ids("\n")
         self.cuts = self.cuts and len(self.line_feed) == 1
+        #: Words can go straight to the model if no added token could be part of one.
+        self.bare_words = self.cuts and all(x["special"] for x in spec.get("added_tokens") or [])
         self._reset()
 
     def _ids(self, text: str) -> list[int]:
@@ -72,24 +89,33 @@ class TextEncoder:
         return text.replace("\n", "\x01\n\x01").replace(" ", "\x01 ").split("\x01")
 
     def _encode_new(self) -> None:
-        """Encode the pieces met for the first time, plain ones joined by line feeds."""
+        """Encode the pieces met for the first time: words by the tokenizer's model alone, other
+        pieces joined by line feeds, and those with unusual white space one by one."""
         new, self.codes.new = self.codes.new, []
-        found: list[np.ndarray | None] = [None] * len(new)
-        plain = [i for i, p in enumerate(new) if p and not p[-1].isspace() and "\n" not in p and not ODD.search(p) and "  " not in p]
+        if not new:
+            return
+        found: list[list[int] | None] = [None] * len(new)
+        words = [(i, m) for i, p in enumerate(new) if (m := WORD.fullmatch(p))] if self.bare_words else []
+        tails = {tail: self._ids(tail) for tail in {m[2] for _, m in words}}
+        tokenize = self.tokenizer.model.tokenize
+        for at in range(0, len(words), 5000):
+            part = words[at : at + 5000]
+            text = _as_bytes("\n".join([m[1] for _, m in part]))
+            for (i, m), word in zip(part, text.split(_as_bytes("\n")), strict=True):
+                found[i] = [token.id for token in tokenize(word)] + tails[m[2]]
+        plain = [i for i, p in enumerate(new) if found[i] is None and PLAIN.fullmatch(p)]
         for at in range(0, len(plain), 500):
             part = plain[at : at + 500]
-            ids = np.array(self._ids("\n".join([new[i] for i in part])), np.uint32)
-            bounds = np.flatnonzero(ids == self.line_feed[0])
-            for i, piece in zip(part, np.split(ids, bounds), strict=True):
-                found[i] = piece if i == part[0] else piece[1:]
-        arrays = [np.array(self._ids(p), np.uint32) if x is None else x for p, x in zip(new, found, strict=True)]
-        if not arrays:
-            return
-        flat, used = np.concatenate(arrays), int(self.ends[-1])
+            ids = self._ids("\n".join([new[i] for i in part]))
+            feeds = [k for k, x in enumerate(ids) if x == self.line_feed[0]]
+            for i, a, b in zip(part, [-1, *feeds], [*feeds, len(ids)], strict=True):
+                found[i] = ids[a + 1 : b]
+        lists = [self._ids(p) if x is None else x for p, x in zip(new, found, strict=True)]
+        flat, used = np.fromiter(chain.from_iterable(lists), np.uint32), int(self.ends[-1])
         if used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids[:used], np.zeros(max(len(flat), used) + len(flat), np.uint32)])
         self.ids[used : used + len(flat)] = flat
-        self.ends = np.concatenate([self.ends, used + np.cumsum([len(x) for x in arrays])])
+        self.ends = np.concatenate([self.ends, used + np.cumsum([len(x) for x in lists])])
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and where each text's ids end. Null is empty."""

@@ -59,7 +59,7 @@ def ids_of(text):
 
 
 def test_tokens_equal_those_of_whole_texts():
-    texts = [text for _, text, _ in ROWS] + ["\n", "a\n", " a", "\n\na b", "é€, ,b 1,234", "a\xa0 b"]
+    texts = [text for _, text, _ in ROWS] + ["\n", "a\n", " a", "\n\na b", "é€, ,b 1,234", "a\xa0 b", "don't stops' Œuvre$$$ ёж!? ×2 a÷b <|endoftext|>", "x\x1cy ʰa a1, a\u0301b"]
     ids, ends = with_end(*TextEncoder(TOKENIZER).encode(texts))
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [ids_of(text).tolist() for text in texts]
     small = TextEncoder(TOKENIZER, cached_pieces=3)
