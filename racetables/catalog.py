@@ -364,3 +364,15 @@ def course_pace(spark: SparkSession, folder: str) -> DataFrame:
 
 def club_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return reports.club_seasons(read_table(spark, folder, "raw_results"))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.name_variants({t: read_table(spark, folder, t) for t in ("participants", "partner_participants")})
+
+
+def athlete_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.athlete_progression(*_warehouse(spark, folder))
+
+
+def late_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pagelog.late_pages(_listing(spark, folder))

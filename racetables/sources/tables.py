@@ -25,6 +25,7 @@ SCHEMAS = {
     "race_events": RACE_EVENTS,
     "group_params": GROUP_PARAMS,
     "participants": PARTICIPANTS,
+    "partner_participants": PARTICIPANTS,
     "race_results": RACE_RESULTS,
 }
 

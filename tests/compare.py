@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "protocol_pages", "page_log", "raw_events", "raw_distances", "raw_results",
     "race_events", "group_params", "participants", "race_results",
+    "partner_participants",
 ]
 
 

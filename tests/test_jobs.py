@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from racetables.operators import extract
 from racetables.operators.normalize import normalize
 from racetables.plans import jobs
-from racetables.plans.load import load_batch
+from racetables.plans.load import ConstraintViolation, load_batch
 from racetables.session import new_work_dir
 from racetables.sources.tables import read_table
 from racetables.sources.warehouse import Warehouse, adopt_table
@@ -245,3 +245,39 @@ def test_setup_keeps_existing_tables(spark):
     assert rows["page_log"] == read_table(spark, folder, "page_log").count()
     assert rows["group_params"] == rows["participants"] == rows["race_results"] == 0
     assert {r["table_name"]: r["rows"] for r in wh.setup().collect()} == rows
+
+
+def test_daily_run_retried_after_its_log_write_failed_returns_every_fact(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    listing = read_table(spark, folder, "protocol_pages")
+    real_log, calls = jobs.append_log, []
+
+    def failing_once(*args):
+        calls.append(args)
+        if len(calls) == 1:
+            raise RuntimeError("simulated failure of the log write")
+        real_log(*args)
+
+    monkeypatch.setattr(jobs, "append_log", failing_once)
+    work = new_work_dir(spark, "daily-log-retry")
+    wh = seeded(spark, folder, work)
+    before = wh.read("race_results").count()
+    added = jobs.daily_run(spark, listing, wh, f"{work}/runs", "2026-01-01 06:00:00").count()
+    assert len(calls) == 2 and added > 0
+    assert wh.read("race_results").count() == before + added
+
+
+@pytest.mark.parametrize("table, column, value", [
+    ("events", "event_date", None), ("groups", "cp", 40000), ("participants", "full_name", None), ("results", "bib_number", 40000),
+])
+def test_failed_check_leaves_all_tables_unchanged(spark, table, column, value):
+    folder = data_dir("sf0.001")
+    wh = seeded(spark, folder, new_work_dir(spark, "failing-load"))
+    batch = raw_batch(spark, folder)
+    # Facts must be unique here, so that the planted value is all that is wrong.
+    batch["results"] = batch["results"].dropDuplicates(["event_date", "group_name", "full_name", "birth_year"])
+    batch[table] = batch[table].withColumn(column, F.lit(value).cast(batch[table].schema[column].dataType))
+    before = counts(wh)
+    with pytest.raises(ConstraintViolation, match={"events": "event_date", "groups": "group_params", "participants": "participants", "results": "race_results"}[table]):
+        load_batch(wh, batch, "bad", on_violation="fail")
+    assert counts(wh) == before
