@@ -7,21 +7,23 @@ arrays. All lanes share one model, which starts anew in each block and learns fr
   a count of how often that held;
 - order 0: how often each id has occurred.
 
-The three are mixed by how often each has been right at the same counts, which gives every id a
-share of the coder's range. A block starts with a header (see HEADER) that holds the checksum of
-the ids, and can be read without any other block.
+The coder's range is shared out among the three by how often each has been right at the same
+counts. An id takes the share of the highest order that predicts it; within the share of order 0
+it gets a part as large as its frequency. A block starts with a header (see HEADER) that holds the
+checksum of the ids, and can be read without any other block.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 #: Magic, ids in the block, lanes, steps, size of the vocabulary, CRC-32 of the ids.
 HEADER = struct.Struct("<4sIIIII")
-MAGIC = b"IDC1"
+MAGIC = b"IDC2"
 STEPS, LANES = 512, 4096
 BLOCK_IDS = STEPS * LANES
 RELEARN = 16
@@ -32,6 +34,11 @@ TOP, BOTTOM = U(1 << 48), U(1 << 32)
 CONTEXTS = 1 << 18
 
 
+def _choose(first: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+    """np.where for integers, without branches: several times faster on masks without a pattern."""
+    return b + first * (a - b)
+
+
 class _Model:
     """What both directions know before each step."""
 
@@ -39,7 +46,8 @@ class _Model:
         self.counts = np.ones(vocabulary, np.int64)
         #: For each context the id that followed it, times 8, plus how sure that is (0 to 7).
         self.after1, self.after2 = np.zeros(vocabulary, np.int32), np.zeros(CONTEXTS, np.int32)
-        self.right = np.ones((3, 64))
+        #: How often orders 0, 1 and 2 were right, by how sure both guesses are and if they agree.
+        self.right = np.ones((3, 128))
         self.last = self.before = np.zeros(lanes, np.int64)
         self.seen: list[np.ndarray] = []
         self._share()
@@ -52,40 +60,44 @@ class _Model:
 
     def predict(self) -> None:
         self.context = (self.before * 40503 + self.last * 30011) & (CONTEXTS - 1)
-        self.known1, self.known2 = self.after1[self.last], self.after2[self.context]
+        self.known1, self.known2 = self.after1.take(self.last, mode="clip"), self.after2.take(self.context, mode="clip")
         self.guess1, self.guess2 = self.known1 >> 3, self.known2 >> 3
-        self.state = (self.known2 & 7) * 8 + (self.known1 & 7)
-        part = (self.right[1:] * (MIX - 1) / self.right.sum(axis=0)).astype(np.int64)
-        self.part1, self.part2 = part[0][self.state] << SHARE_BITS, part[1][self.state] << SHARE_BITS
-        self.part0 = MIX - part.sum(axis=0)[self.state]
+        self.state = ((self.known2 & 7) << 3) + (self.known1 & 7) + ((self.guess1 == self.guess2) * np.int64(64))
+        part = 1 + (self.right[1:] * (MIX - 3) / self.right.sum(axis=0)).astype(np.int64)
+        self.part2, self.guessed = part[1].take(self.state, mode="clip"), part.sum(axis=0).take(self.state, mode="clip")
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of each id starts, and how wide it is."""
-        low = self.bounds[ids]
-        start = self.part0 * low + self.part1 * (ids > self.guess1) + self.part2 * (ids > self.guess2)
-        width = self.part0 * (self.bounds[ids + 1] - low) + self.part1 * (ids == self.guess1) + self.part2 * (ids == self.guess2)
+        self.hit1, self.hit2 = ids == self.guess1, ids == self.guess2
+        start = _choose(self.hit2, 0, self.part2) << SHARE_BITS
+        width = _choose(self.hit2, self.part2, self.guessed - self.part2) << SHARE_BITS
+        rest = np.flatnonzero(~(self.hit1 | self.hit2))
+        others, guessed = ids.take(rest), self.guessed.take(rest)
+        low = self.bounds.take(others)
+        start[rest] = (guessed << SHARE_BITS) + (MIX - guessed) * low
+        width[rest] = (MIX - guessed) * (self.bounds.take(others + 1) - low)
         return start, width
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the places ``at``."""
-        start1, width1 = self.interval(self.guess1)
-        start2, width2 = self.interval(self.guess2)
-        ids = np.where((at >= start2) & (at < start2 + width2), self.guess2, self.guess1)
-        rest = np.flatnonzero(((at < start1) | (at >= start1 + width1)) & ((at < start2) | (at >= start2 + width2)))
-        place = at[rest] - self.part1[rest] * (at[rest] >= start1[rest]) - self.part2[rest] * (at[rest] >= start2[rest])
+        part = at >> SHARE_BITS
+        ids = _choose(part < self.part2, self.guess2, self.guess1).astype(np.int64)
+        rest = np.flatnonzero(part >= self.guessed)
         if self.holder is None:
             self.holder = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.bounds))
-        ids[rest] = self.holder[place // self.part0[rest]]
+        guessed = self.guessed.take(rest)
+        # Both sides have so few bits that the division is exact in floating point, and faster.
+        ids[rest] = self.holder.take(((at.take(rest) - (guessed << SHARE_BITS)) / (MIX - guessed)).astype(np.int64))
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        hit1, hit2 = ids == self.guess1, ids == self.guess2
-        self.right += np.bincount(self.state + 64 * np.where(hit2, 2, hit1), minlength=192).reshape(3, 64)
+        """Take in the ids that ``interval`` was last asked for."""
+        self.right += np.bincount(self.state + 128 * _choose(self.hit2, 2, self.hit1.astype(np.int64)), minlength=384).reshape(3, 128)
         fresh = ids.astype(np.int32) << 3
-        for after, where, known, hit in ((self.after1, self.last, self.known1, hit1), (self.after2, self.context, self.known2, hit2)):
+        for after, where, known, hit in ((self.after1, self.last, self.known1, self.hit1), (self.after2, self.context, self.known2, self.hit2)):
             sure = known & 7
-            missed = np.where(sure > 1, known - sure + (sure >> 1), fresh)
-            after[where] = np.where(hit, known + (sure < 7), missed)
+            missed = _choose(sure > 1, known - sure + (sure >> 1), fresh)
+            after[where] = _choose(hit, known + (sure < 7), missed)
         self.before, self.last = self.last, ids
         self.seen.append(ids)
         if len(self.seen) == RELEARN:
@@ -94,12 +106,18 @@ class _Model:
             self._share()
 
 
-def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose top 16 bits are final, after cutting ranges that got too narrow across a border."""
-    final = (low ^ (low + width)) < TOP
-    narrow = ~final & (width < BOTTOM)
-    width[narrow] = (~low[narrow] + U(1)) & (BOTTOM - U(1))
-    return np.flatnonzero(final | narrow), width
+def _settle(low: np.ndarray, width: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shift out the top 16 bits of lanes where they are final, and give those lanes and bits.
+    Ranges that got too narrow across a border are cut at it first."""
+    ready = np.flatnonzero(((low ^ (low + width)) < TOP) | (width < BOTTOM))
+    while len(ready):
+        start, size = low.take(ready), width.take(ready)
+        size = np.where((start ^ (start + size)) < TOP, size, (~start + U(1)) & (BOTTOM - U(1)))
+        yield ready, start >> U(48)
+        start <<= U(16)
+        size <<= U(16)
+        low[ready], width[ready] = start, size
+        ready = ready[((start ^ (start + size)) < TOP) | (size < BOTTOM)]
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -118,19 +136,14 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         width >>= TOTAL_BITS
         low += start.astype(U) * width
         width *= share.astype(U)
-        while True:
-            ready, width = _settle(low, width)
-            if not len(ready):
-                break
+        for ready, bits in _settle(low, width):
             lane.append(ready)
-            word.append(low[ready] >> U(48))
-            low[ready] <<= U(16)
-            width[ready] <<= U(16)
+            word.append(bits)
         model.learn(row)
     for shift in (48, 32, 16, 0):
         lane.append(np.arange(lanes))
         word.append((low >> U(shift)) & U(0xFFFF))
-    lane, word = np.concatenate(lane), np.concatenate(word).astype("<u2")
+    lane, word = np.concatenate(lane).astype(np.uint16), np.concatenate(word).astype("<u2")
     sizes = np.bincount(lane, minlength=lanes).astype("<u4")
     header = HEADER.pack(MAGIC, len(ids), lanes, steps, vocabulary, zlib.crc32(ids.astype("<u4").tobytes()))
     return header + sizes.tobytes() + word[np.argsort(lane, kind="stable")].tobytes()
@@ -165,14 +178,9 @@ def decode_block(data: bytes) -> np.ndarray:
         start, share = model.interval(row)
         low += start.astype(U) * width
         width *= share.astype(U)
-        while True:
-            ready, width = _settle(low, width)
-            if not len(ready):
-                break
+        for ready, _ in _settle(low, width):
             code[ready] = (code[ready] << U(16)) | words[np.minimum(at[ready], last)]
             at[ready] += 1
-            low[ready] <<= U(16)
-            width[ready] <<= U(16)
         model.learn(row)
     ids = grid.T.reshape(-1)[:count].astype(np.uint32)
     if zlib.crc32(ids.astype("<u4").tobytes()) != crc:
