@@ -16,6 +16,8 @@ from .functions.numbers import finish_place, length_km
 from .functions.text import clean_city, clean_text
 from .operators import checks, extract, link, normalize, pagelog, reports
 from .operators import markup
+from .plans import repair
+from .session import new_work_dir
 from .sources.tables import read_table
 
 # ------------------------------------------------------------------ pages
@@ -130,12 +132,7 @@ def finish_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = extract.lines_of(_readable(spark, folder))
-    parsed = extract.parse_lines(lines).select("page_name", "heading_no", "line_no")
-    keep = lines.where(F.col("line").rlike(r"[^\t-\r\x1c-\x1f\x85\p{Z}]"))
-    return keep.join(parsed, ["page_name", "heading_no", "line_no"], "left_anti").select(
-        "page_name", "heading_no", "line_no", "line"
-    )
+    return extract.unparsed_lines(_readable(spark, folder))
 
 
 def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,19 +152,7 @@ def extract_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_extract_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per accepted page: how many events, courses and results it yields."""
-    facts = _facts(spark, folder)
-    ev = extract.events(facts).groupBy("page_name").agg(F.count(F.lit(1)).alias("events"))
-    co = extract.distances(facts).groupBy("page_name").agg(F.count(F.lit(1)).alias("courses"))
-    re_ = extract.results(facts).groupBy("page_name").agg(F.count(F.lit(1)).alias("results"))
-    pages = extract.accepted(facts).select("page_name", F.col("relay").alias("is_relay"))
-    out = pages.join(ev, "page_name", "left").join(co, "page_name", "left").join(re_, "page_name", "left")
-    return out.select(
-        "page_name", "is_relay",
-        F.coalesce("events", F.lit(0)).cast("int").alias("events"),
-        F.coalesce("courses", F.lit(0)).cast("int").alias("courses"),
-        F.coalesce("results", F.lit(0)).cast("bigint").alias("results"),
-    )
+    return extract.page_counts(_facts(spark, folder))
 
 
 def group_winners(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,6 +314,13 @@ def consolidate_participants(spark: SparkSession, folder: str) -> DataFrame:
     return reports.consolidate_participants(read_table(spark, folder, "participants"))
 
 
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write repaired copies of the stored tables and return the results that remain."""
+    output = new_work_dir(spark, "repair")
+    repair.repair_warehouse(spark, *_warehouse(spark, folder), output)
+    return spark.read.parquet(f"{output}/race_results")
+
+
 def upsert_participants(spark: SparkSession, folder: str) -> DataFrame:
     batch = normalize.participant_teams(normalize.distinct_participants(read_table(spark, folder, "raw_results")))
     return reports.upsert_participants(read_table(spark, folder, "participants"), batch)

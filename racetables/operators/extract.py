@@ -97,6 +97,21 @@ def bad_length(heading: Column) -> Column:
     return course_match(heading) & length_value(f["length_text"]).isNull()
 
 
+def course_key(heading: Column) -> dict[str, Column]:
+    """Group name (cut to its width), controls and kilometres of a course heading."""
+    f = course_fields(heading)
+    return {
+        "group_name": truncate(f["group_name"], GROUP_NAME_WIDTH),
+        "cp": f["cp_text"].try_cast("int"),
+        "length_km": length_km(f["length_text"], f["unit"]),
+    }
+
+
+def is_result(line: Column) -> Column:
+    """True for a line that reads as a result row."""
+    return F.coalesce(line.rlike(RESULT_TAIL) & line.rlike(RESULT), F.lit(False))
+
+
 # ---------------------------------------------------------------- page tables
 
 def page_texts(listing: DataFrame) -> DataFrame:
@@ -185,17 +200,13 @@ def course_headings(facts: DataFrame) -> DataFrame:
     length_km. Headings whose length is no number give no row."""
     heads = facts.select("page_name", "event_date", F.explode(markup.headings_of(F.col("elements"))).alias("h"))
     heading = F.col("h.heading")
-    f = course_fields(heading)
-    km = length_km(f["length_text"], f["unit"])
     return (
         heads.where(course_match(heading))
         .select(
             "page_name",
             "event_date",
             F.col("h.heading_no").alias("heading_no"),
-            truncate(f["group_name"], GROUP_NAME_WIDTH).alias("group_name"),
-            f["cp_text"].try_cast("int").alias("cp"),
-            km.alias("length_km"),
+            *[c.alias(name) for name, c in course_key(heading).items()],
         )
         .where(F.col("length_km").isNotNull())
     )
@@ -234,21 +245,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(facts: DataFrame) -> DataFrame:
-    """Block lines of the given pages: page_name, event_date, heading_no, group_name, line_no, line.
+def lines_of(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Block lines of the given pages: page_name, event_date, the page's ``extra`` columns,
+    heading_no, group_name, line_no, line.
 
     Headings and block texts are computed once per page; each heading then splits only its
     own block, so no exploded row carries the other blocks of the page.
     """
     e = F.col("elements")
     pages = computed_once(
-        facts.select("page_name", "event_date", "elements"),
+        facts.select("page_name", "event_date", *extra, "elements"),
         heads=markup.headings_of(e),
         blocks=markup.blocks_of(e),
     )
     per_heading = pages.select(
         "page_name",
         "event_date",
+        *extra,
         F.explode(
             F.transform(
                 F.filter("heads", lambda h: h["block_no"].isNotNull()),
@@ -263,6 +276,7 @@ def lines_of(facts: DataFrame) -> DataFrame:
     return per_heading.select(
         "page_name",
         "event_date",
+        *extra,
         F.col("h.heading_no").alias("heading_no"),
         F.col("h.group_name").alias("group_name"),
         F.posexplode("h.lines").alias("line_no", "line"),
@@ -275,9 +289,43 @@ RESULT_COLUMNS = [
 ]
 
 
-def results(facts: DataFrame) -> DataFrame:
-    """Raw results of extractable pages with an h2; duplicates kept."""
-    parsed = parse_lines(lines_of(extractable(facts).where("has_h2")))
+def unparsed_lines(facts: DataFrame) -> DataFrame:
+    """Block lines that are neither blank nor result rows."""
+    filled = F.col("line").rlike(r"[^\t-\r\x1c-\x1f\x85\p{Z}]")
+    return lines_of(facts).where(filled & ~is_result(F.col("line"))).select("page_name", "heading_no", "line_no", "line")
+
+
+def page_counts(facts: DataFrame) -> DataFrame:
+    """How many events, courses and results each accepted page yields, counted on the page's own
+    row, so that each page is parsed once and nothing is joined. Relay pages yield none."""
+    e = F.col("elements")
+    pages = computed_once(
+        accepted(facts).select("page_name", "relay", "has_h1", "elements"),
+        heads=markup.headings_of(e), blocks=markup.blocks_of(e),
+    )
+    courses = F.transform(
+        F.filter("heads", lambda h: course_match(h["heading"])),
+        lambda h: F.struct(*[c.alias(name) for name, c in course_key(h["heading"]).items()]),
+    )
+    rows = F.transform(
+        F.filter("heads", lambda h: h["block_no"].isNotNull()),
+        lambda h: F.size(F.filter(markup.split_lines(F.element_at(F.col("blocks"), h["block_no"] + 1)), is_result)),
+    )
+    counts = {
+        "events": F.col("has_h1").cast("int"),
+        "courses": F.size(F.array_distinct(F.filter(courses, lambda c: c["length_km"].isNotNull()))),
+        "results": F.aggregate(rows, F.lit(0).cast("bigint"), lambda total, n: total + n),
+    }
+    return pages.select(
+        "page_name", F.col("relay").alias("is_relay"),
+        *[F.when(F.col("relay"), F.lit(0)).otherwise(F.greatest(c, F.lit(0))).cast("bigint" if name == "results" else "int").alias(name)
+          for name, c in counts.items()],
+    )
+
+
+def results(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw results of extractable pages with an h2, with the page's ``extra`` columns; duplicates kept."""
+    parsed = parse_lines(lines_of(extractable(facts).where("has_h2"), extra))
     return parsed.withColumn("qualification", truncate(F.col("qualification"), QUALIFICATION_WIDTH)).select(
-        *RESULT_COLUMNS
+        *RESULT_COLUMNS, *extra
     )

@@ -15,6 +15,8 @@ from racetables.schemas import PAGE_LOG
 from racetables.session import new_work_dir
 from racetables.sources.pages import latest_pages
 
+from .conftest import data_dir
+
 # Made up for the test: two events with courses and finishers, and a relay.
 EVENTS = {
     "20240512_rez.htm": ("Кубок Весна", "12.05.2024", "Воронеж", [
@@ -105,3 +107,17 @@ def test_every_page_is_either_rejected_or_counted(spark, scale):
     counted = {r.page_name: r.results for r in catalog.page_extract_counts(spark, data).collect()}
     assert not rejected & counted.keys() and rejected | counted.keys() == pages
     assert sum(counted.values()) == catalog.extract_results(spark, data).count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_counts_and_leftover_lines_match_the_extracted_rows(spark, scale):
+    folder = data_dir(scale)
+    counts = catalog.page_extract_counts(spark, folder)
+    for name, query in (("events", catalog.extract_events), ("courses", catalog.extract_distances), ("results", catalog.extract_results)):
+        expected = {r["page_name"]: r["count"] for r in query(spark, folder).groupBy("page_name").count().collect()}
+        assert {r["page_name"]: r[name] for r in counts.where(f"{name} > 0").collect()} == expected
+    key = ["page_name", "heading_no", "line_no"]
+    lines = catalog.block_lines(spark, folder).where(r"line rlike '[^\\t-\\r\\x1c-\\x1f\\x85\\p{Z}]'").select(key)
+    left = lines.exceptAll(catalog.parse_result_lines(spark, folder).select(key))
+    found = catalog.unparsed_lines(spark, folder).select(key)
+    assert found.exceptAll(left).isEmpty() and left.exceptAll(found).isEmpty()
