@@ -1,15 +1,15 @@
 """Find licences in texts by their rarest words.
 
-A word that few documents hold says most about where a licence may stand. Each text's rarest
-licence words are looked up in an index of licence templates; every place where one stands
-proposes where a template would have to start, proposals are counted, and the best ones are
-compared word by word. A template counts only if its key phrase stands there in full.
+A word that few documents hold says most about where a licence may stand. A notice, and the key
+phrase of a licence template, is looked for only where its rarest word stands. A template counts
+only if its key phrase stands in it in full, so it is compared word by word at every start that
+has the phrase inside, however many licences a text holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +35,6 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike", "creative commons attribution sharealike"),
 ]
-RAREST_WORDS = 12
 LEAST_COVERED = 0.6
 
 #: A to Z become a to z, other ASCII characters but digits and letters become blanks.
@@ -48,53 +47,46 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class RareWordIndex:
-    """Postings of the templates' words, weighted by how few documents hold each word."""
+    """The phrases that name licences by their rarest words, and the templates' words, weighted by
+    how few documents hold each word."""
 
     def __init__(self, documents: int, holding: dict[bytes, int]) -> None:
         self.weight = lambda word: math.log((documents + 1) / (holding.get(word, 0) + 1)) + 1e-3
         self.notices = [(tuple(words_of(phrase)), label) for phrase, label in NOTICES.items()]
-        self.templates = [(label, words_of(wording), words_of(key)) for label, wording, key in TEMPLATES]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, wording, _) in enumerate(self.templates):
-            for place, word in enumerate(wording):
-                self.postings[word].append((number, place))
-        self.total = [sum(map(self.weight, wording)) for _, wording, _ in self.templates]
-        self.anchors = [max(range(len(phrase)), key=lambda i, p=phrase: self.weight(p[i])) for phrase, _ in self.notices]
+        self.templates = [(label, words_of(wording), tuple(words_of(key))) for label, wording, key in TEMPLATES]
+        self.weights = [[self.weight(w) for w in wording] for _, wording, _ in self.templates]
+        phrases = {phrase for phrase, _ in self.notices} | {key for _, _, key in self.templates}
+        self.anchors = {phrase: max(range(len(phrase)), key=lambda i, p=phrase: self.weight(p[i])) for phrase in phrases}
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """Where notices stand, with their labels, and how much of each template was found."""
+    def find_phrases(self, words: list[bytes]) -> dict[tuple[bytes, ...], list[int]]:
+        """Every place where a notice or key phrase stands in full."""
         present = VOCABULARY.intersection(words)
-        places: dict[bytes, list[int]] = defaultdict(list)
-        rarest = sorted(present & self.postings.keys(), key=lambda w: (-self.weight(w), w))[:RAREST_WORDS]
-        wanted = {phrase[a] for (phrase, _), a in zip(self.notices, self.anchors, strict=True) if present.issuperset(phrase)}
-        for template in self.templates:  # without all words of its key phrase, a template can't stand here
-            if present.issuperset(template[2]):
-                wanted.update(w for w in rarest if w in template[1])
-        if not wanted:
-            return [], {}
+        possible = {phrase: anchor for phrase, anchor in self.anchors.items() if present.issuperset(phrase)}
+        if not possible:
+            return {}
+        places: dict[bytes, list[int]] = {phrase[anchor]: [] for phrase, anchor in possible.items()}
         for place, word in enumerate(words):
-            if word in wanted:
+            if word in places:
                 places[word].append(place)
-        notices = []
-        for (phrase, label), anchor in zip(self.notices, self.anchors, strict=True):
-            starts = (p - anchor for p in places.get(phrase[anchor], ()))
-            notices += [(s, label) for s in starts if s >= 0 and tuple(words[s : s + len(phrase)]) == phrase]
-        proposed: Counter = Counter()
-        for word in rarest:
-            for place in places.get(word, ()):
-                for number, at in self.postings[word]:
-                    proposed[number, place - at] += self.weight(word)
+        return {
+            phrase: [p - anchor for p in places[phrase[anchor]] if p >= anchor and tuple(words[p - anchor : p - anchor + len(phrase)]) == phrase]
+            for phrase, anchor in possible.items()
+        }
+
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
+        """Where notices stand, with their labels, and how much of each template was found."""
+        found = self.find_phrases(words)
+        notices = sorted((place, label) for phrase, label in self.notices for place in found.get(phrase, ()))
         covered: dict[str, float] = {}
-        for (number, start), weight in proposed.items():
-            label, wording, key = self.templates[number]
-            if 2 * weight < LEAST_COVERED * max(self.weight(w) for w in wording):
-                continue
-            here = words[max(0, start) : max(0, start + len(wording))]
-            here = [b""] * max(0, -start) + here
-            share = sum(self.weight(w) for w, x in zip(wording, here, strict=False) if w == x) / self.total[number]
-            if share > max(LEAST_COVERED, covered.get(label, 0)) and any(here[i : i + len(key)] == key for i in range(len(here))):
-                covered[label] = share
-        return sorted(notices), covered
+        for (label, wording, key), weights in zip(self.templates, self.weights, strict=True):
+            total = sum(weights)
+            for start in {place - i for place in found.get(key, ()) for i in range(len(wording) - len(key) + 1)}:
+                cut = max(0, -start)  # words of the template that would stand before the text
+                here = words[start + cut : start + len(wording)]
+                share = sum(x for x, a, b in zip(weights[cut:], wording[cut:], here, strict=False) if a == b) / total
+                if share > max(LEAST_COVERED, covered.get(label, 0)):
+                    covered[label] = share
+        return notices, covered
 
 
 VOCABULARY = frozenset(w for phrase in [*NOTICES, *(t[1] for t in TEMPLATES)] for w in words_of(phrase))

@@ -272,6 +272,31 @@ def test_licences_equal_a_scan_of_all_places(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_wording_equals_a_comparison_at_every_start():
+    everyday = {w: 900 for w in licenses.words_of("the of to in and is this a by any you may not or with for are that")}
+    index = licenses.RareWordIndex(1000, everyday)
+    wordings = [licenses.words_of(wording) for _, wording, _ in licenses.TEMPLATES]
+    filler = licenses.words_of("the of new public license x copy")
+    texts = [[w for wording in wordings for w in [*wording, b"x"]], *([*a, b"x", *b, b"x", *c] for a in wordings for b in wordings for c in wordings)]
+    for _ in range(300):  # made up for the test: wordings one after the other, cut short and with changed, lost and added words
+        text = []
+        for i in RANDOM.integers(0, len(wordings), 4):
+            for word in wordings[i][RANDOM.integers(0, 3) :]:
+                text += [[word], [word], [filler[RANDOM.integers(len(filler))]], [], [word, b"new"]][max(0, RANDOM.integers(-40, 5))]
+        texts.append(text[RANDOM.integers(0, 9) :])
+    for text in texts:
+        expected = {}
+        for (label, _, phrase), wording in zip(licenses.TEMPLATES, wordings, strict=True):
+            key = licenses.words_of(phrase)
+            padded = [b""] * len(wording) + text + [b""] * len(wording)
+            for start in {s - i for s in range(len(padded)) if padded[s : s + len(key)] == key for i in range(len(wording) - len(key) + 1)}:
+                share = sum(index.weight(w) for w, x in zip(wording, padded[start:], strict=False) if w == x) / sum(map(index.weight, wording))
+                if share > licenses.LEAST_COVERED:
+                    expected[label] = max(share, expected.get(label, 0))
+        assert index.scan(text)[1] == pytest.approx(expected)
+    assert index.scan(texts[0])[1].keys() == {label for label, _, _ in licenses.TEMPLATES}
+
+
 def test_toxic_texts_of_the_held_out_fold(spark, docs):
     rows = [(i, sentence(60) + (" you idiot loser" if i % 5 == 3 else "") + (" drekbart drekish" if i % 10 == 8 else ""), int(i % 5 == 3)) for i in range(600)]  # made up for the test
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
