@@ -56,7 +56,7 @@ def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     common = sum(words[i] in insults for i in places)
     return [
         learnt / count, float(len(marks)), common / count, float(len(insults)), close / count,
-        sum(map(str.isupper, text[:: max(1, len(text) // 4096)])) / min(len(text), 4096), (text.count("!") + text.count("?")) / count,
+        sum(text.count(c) for c in set(text) if c.isupper()) / len(text), (text.count("!") + text.count("?")) / count,
         len(hidden) / count, float(len(hidden)),
     ]
 

@@ -297,6 +297,11 @@ def test_licence_wording_equals_a_comparison_at_every_start():
     assert index.scan(texts[0])[1].keys() == {label for label, _, _ in licenses.TEMPLATES}
 
 
+def test_share_of_capitals_counts_the_whole_text():
+    for text in ("Ab", "É" + "é" * 4096, "aB" * 4095, "x" * 8190 + "Y", "Ab c" * 5000, "a" * 9000 + "ÀB" * 3000):
+        assert toxicity.features(text, frozenset())[5] == sum(c.isupper() for c in text) / len(text)
+
+
 def test_toxic_texts_of_the_held_out_fold(spark, docs):
     rows = [(i, sentence(60) + (" you idiot loser" if i % 5 == 3 else "") + (" drekbart drekish" if i % 10 == 8 else ""), int(i % 5 == 3)) for i in range(600)]  # made up for the test
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
