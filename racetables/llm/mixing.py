@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from racetables.session import new_work_dir
 
 MIDPOINTS = 15
-STEPS = 7
+#: 40 halvings: fewer leave a source just short of the whole passes that a limit allows.
+STEPS = 10
 
 
 def word_count(text: Column) -> Column:
@@ -105,9 +106,11 @@ def mix(
     )
     reached = F.col("pass") - 1 + (F.col("cell_start") + F.col("in_cell")) / F.greatest(F.col("tokens"), F.lit(1))
     length = weights.agg(F.sum(F.col("tokens") * F.col("passes"))).first()[0] or 0.0
+    blocks = max(1, math.ceil(length / block_tokens))
+    # Texts without words after the last word of a whole pass have reached its very end.
     return (
-        placed.withColumn("reached", reached).where("reached < passes OR tokens = 0")
-        .withColumn("block", F.floor(F.least(F.col("reached") / F.col("passes"), F.lit(1.0)) * F.lit(math.ceil(length / block_tokens))))
+        placed.withColumn("reached", reached).where("reached < passes OR pass <= passes")
+        .withColumn("block", F.least(F.floor(F.col("reached") / F.col("passes") * F.lit(blocks)), F.lit(blocks - 1)))
         .select("doc_id", "source", "text_key", "n_tokens", "weight", "pass", "block", "place")
     )
 

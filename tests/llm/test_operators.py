@@ -215,6 +215,14 @@ def test_sources_are_mixed_to_their_weights(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_texts_without_words_are_read_in_every_whole_pass(spark):
+    rows = [(i, "one two three" if i % 20 == 0 else [None, "", " "][i % 3], "big") for i in range(400)] + [(1000 + i, "one two three" if i % 20 == 0 else "", "small") for i in range(200)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=2.0, block_tokens=30).toPandas()
+    reads = found.groupby("doc_id").size()
+    assert [reads.get(i, 0) for i, _, _ in rows] == [1] * 400 + [2] * 200
+    assert found.block.min() == 0 and found.block.max() == found[found.n_tokens > 0].block.max() == 3
+
+
 def test_close_vectors_equal_all_pairs(spark, monkeypatch):
     centres = RANDOM.normal(size=(6, 16))
     rows = [(i, (centres[i % 6] + 0.28 * RANDOM.normal(size=16)).tolist(), i % 2) for i in range(160)]
