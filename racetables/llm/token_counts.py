@@ -29,10 +29,12 @@ def token_bytes(tokenizer: str) -> np.ndarray:
     encode = encoder(tokenizer)
     if not encode.cuts:
         raise ValueError("token spans need a byte-level tokenizer that leaves the text as it is")
-    vocabulary = encode.tokenizer.get_vocab(with_added_tokens=False)
+    vocabulary = encode.tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():
         lengths[number] = len(token)
+    for number, token in encode.tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
     return lengths
 
 

@@ -30,7 +30,9 @@ PLAIN = re.compile(f" ?[^{SPACE}]+")
 
 #: A piece of Latin or Cyrillic letters and then punctuation, which byte-level pre-tokenizers split
 #: between the two and nowhere else.
-WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+)([!-/:-@\[-`{-~]*)")
+LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481"
+WORD = re.compile(rf"( ?[{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+PART_OF_WORD = re.compile(rf" ?[{LETTERS}]*[!-/:-@\[-`{{-~]*")
 
 
 def _as_bytes(text: str) -> str:
@@ -53,47 +55,86 @@ class _Codes(dict):
         return code
 
 
-class TextEncoder:
-    """Encodes texts with the tokenizer stored at ``path``, without special tokens."""
+class CachedEncoder:
+    """Encodes texts by cutting them into pieces and encoding each distinct piece once."""
+
+    def __init__(self, cached_pieces: int = CACHED_PIECES) -> None:
+        self.cached_pieces = cached_pieces
+        self._reset()
+
+    def pieces(self, text: str) -> list[str]:
+        """Cuts ``text`` where a token must start."""
+        raise NotImplementedError
+
+    def encode_pieces(self, new: list[str]) -> list[list[int]]:
+        """The ids of each piece."""
+        raise NotImplementedError
+
+    def _reset(self) -> None:
+        self.codes = _Codes()
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _encode_new(self) -> None:
+        new, self.codes.new = self.codes.new, []
+        lists = self.encode_pieces(new)
+        flat, used = np.fromiter(chain.from_iterable(lists), np.uint32), int(self.ends[-1])
+        if used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:used], np.zeros(max(len(flat), used) + len(flat), np.uint32)])
+        self.ids[used : used + len(flat)] = flat
+        self.ends = np.concatenate([self.ends, used + np.cumsum([len(x) for x in lists])])
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, and where each text's ids end. Null is empty."""
+        if len(self.codes) > self.cached_pieces:
+            self._reset()
+        look_up, codes = self.codes.__getitem__, []
+        counts = np.zeros(len(texts) + 1, np.int64)
+        for k, text in enumerate(texts):
+            if text:
+                codes.extend(map(look_up, self.pieces(text)))
+            counts[k + 1] = len(codes)
+        if self.codes.new:
+            self._encode_new()
+        code = np.array(codes, np.int64)
+        lengths = self.ends[code + 1] - self.ends[code]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.arange(ends[-1]) + np.repeat(self.ends[code] - ends[:-1], lengths)
+        return self.ids[places], ends[counts[1:]]
+
+
+class TextEncoder(CachedEncoder):
+    """Encodes texts with the tokenizer stored at ``path`` exactly as its library does with
+    ``add_special_tokens=False``: none are added, those written out in a text count as such."""
 
     def __init__(self, path: str, cached_pieces: int = CACHED_PIECES) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__(cached_pieces)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cached_pieces = cached_pieces
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        before = spec.get("pre_tokenizer") or {}
+        before, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
+        self.line_feed = self._ids("\n")
         self.cuts = (
             spec.get("normalizer") is None and before.get("type") == "ByteLevel"
-            and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+            and before.get("use_regex", True) and not before.get("add_prefix_space", True) and len(self.line_feed) == 1
+            and not any(x["lstrip"] or x["rstrip"] or x["single_word"] or re.search(f"[{SPACE}]", x["content"]) for x in added)
         )
-        self.line_feed = self._ids("\n")
-        self.cuts = self.cuts and len(self.line_feed) == 1
         #: Words can go straight to the model if no added token could be part of one.
-        self.bare_words = self.cuts and all(x["special"] for x in spec.get("added_tokens") or [])
-        self._reset()
+        self.bare_words = self.cuts and not any(PART_OF_WORD.fullmatch(x["content"]) for x in added)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _reset(self) -> None:
-        self.codes = _Codes()
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _pieces(self, text: str) -> list[str]:
+    def pieces(self, text: str) -> list[str]:
         if ODD.search(text) or "  " in text or " \n" in text or "\n " in text or "\n\n" in text:
             return PIECES.findall(text)
         return text.replace("\n", "\x01\n\x01").replace(" ", "\x01 ").split("\x01")
 
-    def _encode_new(self) -> None:
-        """Encode the pieces met for the first time: words by the tokenizer's model alone, other
-        pieces joined by line feeds, and those with unusual white space one by one."""
-        new, self.codes.new = self.codes.new, []
-        if not new:
-            return
+    def encode_pieces(self, new: list[str]) -> list[list[int]]:
+        """Words are encoded by the tokenizer's model alone, other pieces joined by line feeds,
+        and those with unusual white space one by one."""
         found: list[list[int] | None] = [None] * len(new)
         words = [(i, m) for i, p in enumerate(new) if (m := WORD.fullmatch(p))] if self.bare_words else []
         tails = {tail: self._ids(tail) for tail in {m[2] for _, m in words}}
@@ -110,33 +151,13 @@ class TextEncoder:
             feeds = [k for k, x in enumerate(ids) if x == self.line_feed[0]]
             for i, a, b in zip(part, [-1, *feeds], [*feeds, len(ids)], strict=True):
                 found[i] = ids[a + 1 : b]
-        lists = [self._ids(p) if x is None else x for p, x in zip(new, found, strict=True)]
-        flat, used = np.fromiter(chain.from_iterable(lists), np.uint32), int(self.ends[-1])
-        if used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.zeros(max(len(flat), used) + len(flat), np.uint32)])
-        self.ids[used : used + len(flat)] = flat
-        self.ends = np.concatenate([self.ends, used + np.cumsum([len(x) for x in lists])])
+        return [self._ids(p) if x is None else x for p, x in zip(new, found, strict=True)]
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts one after another, and where each text's ids end. Null is empty."""
-        if not self.cuts:
-            each = [x.ids for x in self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-            return np.array([i for x in each for i in x], np.uint32), np.cumsum([len(x) for x in each], dtype=np.int64)
-        if len(self.codes) > self.cached_pieces:
-            self._reset()
-        look_up, codes = self.codes.__getitem__, []
-        counts = np.zeros(len(texts) + 1, np.int64)
-        for k, text in enumerate(texts):
-            if text:
-                codes.extend(map(look_up, self._pieces(text)))
-            counts[k + 1] = len(codes)
-        if self.codes.new:
-            self._encode_new()
-        code = np.array(codes, np.int64)
-        lengths = self.ends[code + 1] - self.ends[code]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.arange(ends[-1]) + np.repeat(self.ends[code] - ends[:-1], lengths)
-        return self.ids[places], ends[counts[1:]]
+        if self.cuts:
+            return super().encode(texts)
+        each = [x.ids for x in self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        return np.array([i for x in each for i in x], np.uint32), np.cumsum([len(x) for x in each], dtype=np.int64)
 
 
 @functools.cache

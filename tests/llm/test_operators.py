@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from racetables.llm import exact_dedup, id_coder, licenses, mixing, ngram_join, packing, shingles, signature_tree, token_archive, token_counts, toxicity, vector_dedup, warc
 from racetables.llm.columns import buffers
@@ -17,6 +18,7 @@ from racetables.llm.tokens import TextEncoder, with_end
 from racetables.session import new_work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+LIBRARY = Tokenizer.from_file(TOKENIZER)
 DOCUMENT = "doc_id long, text string, source string, keep_id string, n_rows int"
 RANDOM = np.random.default_rng(5)
 WORDS = ["alpha", "beta", "gamma", "delta", "Epsilon", "zeta,", "eta.", "thé", "iota", "kappa", "lambda", "mu", "nu", "xi", "pi", "rho"]
@@ -54,12 +56,11 @@ def empty(spark):
 
 
 def ids_of(text):
-    tokenizer = TextEncoder(TOKENIZER).tokenizer
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+    return np.array([*LIBRARY.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
 def test_tokens_equal_those_of_whole_texts():
-    texts = [text for _, text, _ in ROWS] + ["\n", "a\n", " a", "\n\na b", "é€, ,b 1,234", "a\xa0 b", "don't stops' Œuvre$$$ ёж!? ×2 a÷b <|endoftext|>", "x\x1cy ʰa a1, a\u0301b"]
+    texts = [text for _, text, _ in ROWS] + ["\n", "a\n", " a", "\n\na b", "é€, ,b 1,234", "a\xa0 b", "don't stops' Œuvre$$$ ёж!? ×2 a÷b <|endoftext|>", "a<|endoftext|>b  <|endoftext|>  c\n<|endoftext|>\n", "<|endoftext|><|endoftext|>d", "x\x1cy ʰa a1, a\u0301b"]
     ids, ends = with_end(*TextEncoder(TOKENIZER).encode(texts))
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [ids_of(text).tolist() for text in texts]
     small = TextEncoder(TOKENIZER, cached_pieces=3)
