@@ -46,13 +46,14 @@ class PieceEncoder(CachedEncoder):
         usual = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.id_of = {model.id_to_piece(i): i for i in usual}
         self.piece = {i: piece for piece, i in self.id_of.items()}
+        self.length = {i: len(piece) for piece, i in self.id_of.items()}
         self.score = {piece: model.get_score(i) for piece, i in self.id_of.items()}
         self.matches = ahocorasick.Automaton()
         for piece, i in self.id_of.items():
             self.matches.add_word(piece, (len(piece), i))
         self.matches.make_automaton()
-        self.cuts = not any(re.search(f"[^{BLANK}]{BLANK}|.\n|\n.", piece) for piece in self.id_of)
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.cuts = not any(len(WORDS.findall(piece)) > 1 for piece in self.id_of)
+        self.apart: dict[int, bool] = {}
 
     def pieces(self, text: str) -> list[str]:
         text = self.model.normalize(text)
@@ -69,33 +70,35 @@ class PieceEncoder(CachedEncoder):
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def stay_apart(self, left: int, right: int) -> bool:
-        """Whether two pieces that follow each other are left as they are."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= PAIRS_KEPT:
-                self.apart.clear()
-            pair = [self.piece[left], self.piece[right]]
-            self.apart[left, right] = known = self.merged("".join(pair)) == pair
+        """Whether two pieces that follow each other are left as they are. Remembered in ``apart``, by left << 32 | right."""
+        if len(self.apart) >= PAIRS_KEPT:
+            self.apart.clear()
+        pair = [self.piece[left], self.piece[right]]
+        self.apart[left << 32 | right] = known = self.merged("".join(pair)) == pair
         return known
 
     def last_pieces(self, word: str) -> list[int]:
         """For each prefix of ``word``, the id of its last piece, or -1 for a character in none."""
-        table = [-1] * (len(word) + 1)
+        table, apart = [-1] * (len(word) + 1), self.apart
         for end, (length, piece) in self.matches.iter(word):
-            if table[end + 1] < 0:
-                before = end + 1 - length
-                if before == 0 or table[before] < 0 or self.stay_apart(table[before], piece):
-                    table[end + 1] = piece
+            end += 1
+            if table[end] < 0:
+                left = table[end - length]
+                if left >= 0:
+                    known = apart.get(left << 32 | piece)
+                    if not (self.stay_apart(left, piece) if known is None else known):
+                        continue
+                table[end] = piece
         return table
 
     def encode_pieces(self, new: list[str]) -> list[list[int]]:
-        found = []
+        found, length = [], self.length
         for word in new:
             ids, table, end = [], self.last_pieces(word), len(word)
             while end:
-                if table[end] >= 0:
-                    ids.append(table[end])
-                    end -= len(self.piece[table[end]])
+                if (piece := table[end]) >= 0:
+                    ids.append(piece)
+                    end -= length[piece]
                 else:
                     ids += reversed(self.unknown(word[end - 1]))
                     end -= 1
