@@ -79,12 +79,10 @@ def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see find_copies."""
     decisions = find_copies(docs, index)
     stay = decisions.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.max("repeat").alias("repeats"))
-    stay = stay.where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeats").alias("_repeats"))
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest(F.col("text")) == F.col("_digest"))
-    joined = docs.join(stay, match)
-    once = joined.where("_repeats = 1").select(*docs.columns)
-    again = joined.where("_repeats > 1").dropDuplicates(["_id", "_digest"]).select(*docs.columns)
-    return once.unionByName(again)
+    stay = stay.where("kept").select("doc_id", "digest", "repeats")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_digest(F.col("text")).alias("key"))
+    joined = rows.join(stay, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("digest")))
+    return joined.where("repeats = 1").select("row.*").unionByName(joined.where("repeats > 1").dropDuplicates(["id", "key"]).select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,10 +117,10 @@ def mix(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix reads them, with all their columns."""
-    reads = mix(docs, **options).groupBy("doc_id", "text_key").agg(F.max("pass").alias("_reads"))
-    reads = reads.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(reads, match).withColumn("_read", F.explode(F.sequence(F.lit(1), "_reads"))).select(*docs.columns)
+    reads = mix(docs, **options).groupBy("doc_id", "text_key").agg(F.max("pass").alias("reads"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    joined = rows.join(reads, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    return joined.withColumn("read", F.explode(F.sequence(F.lit(1), "reads"))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ aren't joined already, are opened.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 FAN_OUT = 8
@@ -58,6 +60,28 @@ def _bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return maps, lengths - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
 
 
+def token_bitmap(elements: np.ndarray) -> np.ndarray:
+    """A small bitmap of a set of hashes, with two to four bits for each of its elements."""
+    bits = max(64, 1 << (2 * len(elements)).bit_length())
+    found = np.zeros(bits // 64, np.uint64)
+    place = elements & np.uint64(bits - 1)
+    np.bitwise_or.at(found, (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return found
+
+
+def possible_pairs(maps: list[np.ndarray], sizes: np.ndarray, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Pairs that join all sets whose bitmaps (see token_bitmap) leave room for a link between them, like
+    linked_pairs. Sets that do link are always joined."""
+    width = min(map(len, maps))
+    # The places of a larger bitmap, halved, are those of a smaller one.
+    folded = np.stack([np.bitwise_or.reduce(m.reshape(-1, width)) for m in maps])
+    order = np.argsort(sizes, kind="stable")
+    folded, sizes = folded[order], np.asarray(sizes)[order]
+    excess = sizes - np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+    sides = None if side is None else np.asarray(side)[order]
+    return [(order[i], order[j]) for i, j in _walk(folded, sizes, excess, percent, sides, lambda i, j: True)]
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs that join all ``sets`` (sorted arrays) reachable from each other by links.
 
@@ -69,16 +93,28 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
     if len(order) < 2:
         return []
     sets = [sets[i] for i in order]
-    sides = np.zeros(len(sets), np.int64) if side is None else np.asarray(side)[order]
     maps, excess = _bitmaps(sets)
-    sizes = np.array([len(s) for s in sets])
+
+    def linked(i: int, j: int) -> bool:
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common)
+
+    sides = None if side is None else np.asarray(side)[order]
+    return [(order[i], order[j]) for i, j in _walk(maps, np.array([len(s) for s in sets]), excess, percent, sides, linked)]
+
+
+def _walk(maps: np.ndarray, sizes: np.ndarray, excess: np.ndarray, percent: int, side: np.ndarray | None, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Build the tree over bitmaps in the order given, and walk it against itself. Pairs of sets that the
+    bitmaps leave room for, and that aren't joined already, are joined if ``linked`` says so."""
+    count = len(maps)
+    sides = np.zeros(count, np.int64) if side is None else side
     levels = [(maps, sizes, sizes, excess)]
     while len(levels[-1][0]) > 1:
         maps, least, most, excess = levels[-1]
         cuts = np.arange(0, len(maps), FAN_OUT)
         levels.append((np.bitwise_or.reduceat(maps, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts), np.maximum.reduceat(excess, cuts)))
 
-    groups, found = Groups(len(sets)), []
+    groups, found = Groups(count), []
     stack = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while stack:
         level, a, b = stack.pop()
@@ -87,7 +123,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
             a, b = a[:PAIRS_AT_ONCE], b[:PAIRS_AT_ONCE]
         maps, least, most, excess = levels[level]
         keep = (100 * most[a] >= percent * least[b]) & (100 * most[b] >= percent * least[a])
-        cuts = np.arange(0, len(sets), FAN_OUT**level)
+        cuts = np.arange(0, count, FAN_OUT**level)
         label = groups.labels()
         low, high = np.minimum.reduceat(label, cuts), np.maximum.reduceat(label, cuts)
         keep &= ~((low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b]))
@@ -111,7 +147,6 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
         for i, j in zip(a.tolist(), b.tolist(), strict=True):
             if i == j or groups.find(i) == groups.find(j) or (side is not None and sides[i] == sides[j]):
                 continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common) and groups.join(i, j):
-                found.append((order[i], order[j]))
+            if linked(i, j) and groups.join(i, j):
+                found.append((i, j))
     return found

@@ -20,6 +20,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racetables.session import new_work_dir
+
 #: Common insults, to have a lexicon where labels are few.
 INSULTS = frozenset("bastard bitch clown coward dumb fool garbage idiot imbecile jerk liar loser moron pathetic pig scum shit stupid trash ugly vermin worthless".split())
 #: Words that address someone, in English, German, French and Spanish.
@@ -104,17 +106,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     at most about ``sample_rows`` are used, drawn by a hash of their ids. Null ids are never learnt
     from. Returns row (the columns of ``docs``), held_out, score (the probability of being toxic)
     and predicted (1 from a score of 0.5). Without labels of both kinds every text gets the share
-    of toxic labels. Null and empty texts are scored like any other.
+    of toxic labels. Null and empty texts are scored like any other. The lexicon has the 200 words and
+    stems that mark toxic texts most surely.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(fold != 0).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = known.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < F.lit(share * (1 << 53)))
     drawn = drawn.select(F.col("doc_id").alias("_id"), "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0).alias("calibrate"))
     # The sample is bounded by sample_rows, so it can go to every executor.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("toxic", "calibrate", "text")
+    path = f"{new_work_dir(docs.sparkSession, 'toxicity')}/sample"
+    sample.write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
     lexicon = learn_lexicon(sample)
-    rows = with_features(sample, lexicon).withColumn("label", F.col("toxic").cast("double")).coalesce(2).cache()
+    rows = with_features(sample, lexicon).withColumn("label", F.col("toxic").cast("double")).repartition(2).cache()
     kinds = {r.label: r.n for r in rows.where("NOT calibrate").groupBy("label").agg(F.count("*").alias("n")).collect()}
     ready = with_features(docs.select(F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("row"), F.col("text").alias("_text")), lexicon)
     if len(kinds) < 2:

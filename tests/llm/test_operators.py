@@ -19,7 +19,7 @@ from racetables.session import new_work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(TOKENIZER)
-DOCUMENT = "doc_id long, text string, source string, keep_id string, n_rows int"
+DOCUMENT = "doc_id long, text string, source string, keep_id string, n_rows int, _id int, row string"
 RANDOM = np.random.default_rng(5)
 WORDS = ["alpha", "beta", "gamma", "delta", "Epsilon", "zeta,", "eta.", "thé", "iota", "kappa", "lambda", "mu", "nu", "xi", "pi", "rho"]
 
@@ -47,7 +47,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame([(*row, "clash", 3) for row in ROWS], DOCUMENT)
+    return spark.createDataFrame([(*row, "clash", 3, 7, "clash") for row in ROWS], DOCUMENT)
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +133,20 @@ def test_signature_tree_finds_all_links():
         assert (found.labels() == plain.labels()).all()
 
 
+def test_bitmaps_never_miss_a_link():
+    texts = [changed(sentence(n), RANDOM.integers(0, n, k)) for n in (3, 40, 120) for k in (0, 1, 9)]
+    texts += [changed(t, RANDOM.integers(0, len(t.split(" ")), k)) for t in texts for k in (0, 1, 2, 5, 9)]
+    sets = list(shingles.shingle_sets(*buffers(pa.array(texts)), 3))
+    for percent in (70, 90):
+        wide, exact = signature_tree.Groups(len(sets)), signature_tree.Groups(len(sets))
+        for a, b in signature_tree.possible_pairs([signature_tree.token_bitmap(s) for s in sets], np.array([len(s) for s in sets]), percent):
+            wide.join(a, b)
+        for a, b in signature_tree.linked_pairs(sets, percent):
+            exact.join(a, b)
+            assert wide.find(a) == wide.find(b)
+        assert len(set(wide.labels())) > len(sets) // 12
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), new_work_dir(spark, "components"))
