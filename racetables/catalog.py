@@ -14,7 +14,7 @@ from .functions.dates import date_label, page_date
 from .functions.keys import natural_key_hash
 from .functions.numbers import finish_place, length_km
 from .functions.text import clean_city, clean_text
-from .operators import checks, extract, link, normalize, pagelog, reports
+from .operators import checks, extract, link, normalize, pagelog, ratings, reports
 from .operators import markup
 from .plans import repair
 from .session import new_work_dir
@@ -322,8 +322,11 @@ def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored participants merged with the batch's to a new folder, and return what it holds."""
     batch = normalize.participant_teams(normalize.distinct_participants(read_table(spark, folder, "raw_results")))
-    return reports.upsert_participants(read_table(spark, folder, "participants"), batch)
+    output = f"{new_work_dir(spark, 'participants')}/participants"
+    reports.upsert_participants(read_table(spark, folder, "participants"), batch).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def group_podiums(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,3 +371,13 @@ def athlete_progression(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pagelog.late_pages(_listing(spark, folder))
+
+
+def athlete_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, pa, rs = _warehouse(spark, folder)
+    return ratings.athlete_ratings(pa, rs)
+
+
+def athlete_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    ev, _, pa, rs = _warehouse(spark, folder)
+    return reports.athlete_streaks(ev, pa, rs)

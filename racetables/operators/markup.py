@@ -21,8 +21,13 @@ HIDDEN = (
     r"|<script(?:[\s/][^>]*)?>.*?(?:</script\s*>|\z)"
     r"|<style(?:[\s/][^>]*)?>.*?(?:</style\s*>|\z)"
 )
-# An element without its closing tag ends where the next one starts.
-ELEMENT = r"(?is)<(h1|h2|pre)(?:[\s/][^>]*)?>(.*?)(?:</\1\s*>|(?=<(?:h1|h2|pre)[\s/>])|\z)"
+# An element reaches to its own closing tag. One without it, before the next of its kind opens,
+# ends where any element starts.
+ELEMENT = (
+    r"(?is)<(h1|h2|pre)(?:[\s/][^>]*)?>"
+    r"([^<]*+(?:<(?!/?\1[\s/>])[^<]*+)*+(?=</\1[\s/>])|.*?(?=</\1[\s/>]|<(?:h1|h2|pre)[\s/>]|\z))"
+)
+NESTED = r"(?i)<(?:h1|h2|pre)[\s/>]"
 TAG = r"</?[A-Za-z][^>]*>|<![^>]*>|<\?[^>]*>"
 
 ELEMENT_TYPE = "array<struct<tag:string,nodes:array<string>>>"
@@ -35,21 +40,23 @@ def _indices(arr: Column) -> Column:
     )
 
 
-def elements(html: Column) -> Column:
-    """h1, h2 and pre elements in document order, each with its decoded text nodes."""
-    visible = F.regexp_replace(html, HIDDEN, "<!>")
+def _top_elements(visible: Column) -> Column:
+    """h1, h2 and pre elements of a text, without those inside another one, each with its markup."""
     tags = F.regexp_extract_all(visible, F.lit(ELEMENT), 1)
-    inners = F.regexp_extract_all(visible, F.lit(ELEMENT), 2)
+    bodies = F.regexp_extract_all(visible, F.lit(ELEMENT), 2)
     # zip_with evaluates each whole-page array once; indexing one array from inside a
     # lambda over the other would rescan the page for every element.
-    return F.zip_with(
-        tags,
-        inners,
-        lambda t, body: F.struct(
-            F.lower(t).alias("tag"),
-            F.transform(F.split(body, TAG, -1), decode_entities).alias("nodes"),
-        ),
-    )
+    return F.zip_with(tags, bodies, lambda tag, body: F.struct(F.lower(tag).alias("tag"), body.alias("body")))
+
+
+def elements(html: Column) -> Column:
+    """h1, h2 and pre elements in document order, each with its decoded text nodes. An element inside
+    another one counts for itself too, and its text belongs to both."""
+    visible = F.regexp_replace(html, HIDDEN, "<!>")
+    found = F.flatten(F.transform(_top_elements(visible), lambda e: F.when(
+        e["body"].rlike(NESTED), F.concat(F.array(e), _top_elements(e["body"]))
+    ).otherwise(F.array(e))))
+    return F.transform(found, lambda e: F.struct(e["tag"].alias("tag"), F.transform(F.split(e["body"], TAG, -1), decode_entities).alias("nodes")))
 
 
 def joined_text(nodes: Column) -> Column:
@@ -73,31 +80,12 @@ def split_lines(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
 
 
-def with_markup(pages: DataFrame) -> DataFrame:
-    """Add ``elements`` to a table of (page_name, html); pages with NULL html are dropped."""
-    return pages.where(F.col("html").isNotNull()).select("page_name", elements(F.col("html")).alias("elements"))
-
-
-def _tag_exists(els: Column, tag: str) -> Column:
-    return F.exists(els, lambda e: e["tag"] == tag)
-
-
-def tag_flags(marked: DataFrame) -> DataFrame:
-    """has_h1 / has_h2 for each page of ``with_markup``."""
-    els = F.col("elements")
-    return marked.select("page_name", _tag_exists(els, "h1").alias("has_h1"), _tag_exists(els, "h2").alias("has_h2"))
-
-
 def title_of(els: Column) -> Column:
     """Title of the first h1, NULL without one."""
     first = F.try_element_at(F.filter(els, lambda e: e["tag"] == "h1"), F.lit(1))
     return F.when(first.isNotNull(), title_text(first["nodes"]))
 
 
-def titles(marked: DataFrame) -> DataFrame:
-    return marked.select("page_name", title_of(F.col("elements")).alias("title"))
-
-
 def headings_of(els: Column) -> Column:
     """Each h2 with heading_no, raw heading text, group label and the paired block_no.
 
@@ -131,20 +119,3 @@ def headings(marked: DataFrame) -> DataFrame:
     return marked.select("page_name", F.explode(headings_of(F.col("elements"))).alias("h")).select(
         "page_name", "h.heading_no", "h.heading", "h.group_name", "h.block_no"
     )
-
-
-def block_lines(marked: DataFrame) -> DataFrame:
-    """One row per line of the block paired with each heading: a shared block appears under
-    every heading that takes it."""
-    paired = marked.select(
-        "page_name",
-        F.explode(headings_of(F.col("elements"))).alias("h"),
-        blocks_of(F.col("elements")).alias("blocks"),
-    ).where(F.col("h.block_no").isNotNull())
-    lines = split_lines(F.element_at(F.col("blocks"), F.col("h.block_no") + 1))
-    return paired.select(
-        "page_name",
-        F.col("h.heading_no").alias("heading_no"),
-        F.col("h.group_name").alias("group_name"),
-        F.posexplode(lines).alias("line_no", "line"),
-    )

@@ -13,11 +13,6 @@ from ..schemas import PAGE_FILE_SCHEMA
 from ..session import new_work_dir
 
 
-def read_page_table(spark: SparkSession, path: str) -> DataFrame:
-    """A parquet listing of page files (page_name, arrived_at, content), declared schema."""
-    return spark.read.schema(PAGE_FILE_SCHEMA).parquet(path)
-
-
 def scan_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder: page_name (last path segment as named), length, content.
 
@@ -64,12 +59,3 @@ def latest_pages(listing: DataFrame, skip: DataFrame | None = None) -> DataFrame
         # The join deals all pages by name; the aggregate below reuses that.
         pages = listing.join(wanted.repartition(partitions, "wanted", "latest"), match, "left_semi")
     return pages.groupBy("page_name", "arrived_at").agg(F.first("content").alias("content"))
-
-
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """page_name, html (Windows-1251 text, NULL for bytes holding 0x98) and bad_encoding."""
-    return pages.select(
-        "page_name",
-        decode_cp1251(F.col("content")).alias("html"),
-        has_undefined_byte(F.col("content")).alias("bad_encoding"),
-    )

@@ -99,6 +99,37 @@ def test_long_runs_of_blanks_and_broken_markup(spark):
     assert [[x.tag for x in r.e] for r in found] == [["h2", "h2", "pre"], ["pre", "h2", "pre"], ["h1"]]
 
 
+# Made up for the test: what a page holds, and what its headings, blocks and lines must be.
+MARKUP = """<h1> Кубок<br>Весна </h1><h2>М21 <b>элита</b>, 18 КП, 7,4 км</h2><!-- <pre>no</pre> --><h2 class=x>
+ Ж12, 7 КП, 1800 метров</h2><PRE>one\r\ntwo <h2>Ж14</h2>\n\nfour &amp; five\n</PRE><p>x</p><pre>six</pre><h2>Open</h2>"""
+
+
+def test_headings_blocks_and_lines_of_a_page(spark):
+    folder, day = new_work_dir(spark, "markup"), datetime.datetime(2024, 6, 1)
+    pages = {"20240101_a.htm": MARKUP, "20240102_b.htm": "<p>nothing</p>", "20240103_c.htm": "<h1></h1>", "20240104_d.htm": "<h2>a, b<pre>1</pre>"}
+    rows = [(name, day, bytearray(text.encode("cp1251"))) for name, text in pages.items()] + [("20240105_e.htm", day, bytearray(b"\x98<h1>"))]
+    spark.createDataFrame(rows, "page_name string, arrived_at timestamp, content binary").write.parquet(f"{folder}/protocol_pages.parquet")
+
+    def found(query, *columns):
+        return sorted(tuple(r) for r in query(spark, folder).where("page_name <> '20240105_e.htm'").select("page_name", *columns).collect())
+
+    a, d = "20240101_a.htm", "20240104_d.htm"
+    assert found(catalog.page_headings, "heading_no", "heading") == [
+        (a, 0, "М21 элита, 18 КП, 7,4 км"), (a, 1, "\n Ж12, 7 КП, 1800 метров"), (a, 2, "Ж14"), (a, 3, "Open"), (d, 0, "a, b"),
+    ]
+    assert found(catalog.group_labels, "heading_no", "group_name") == [(a, 0, "М21элита"), (a, 1, "Ж12"), (a, 2, "Ж14"), (a, 3, "Open"), (d, 0, "a")]
+    assert found(catalog.pair_headings_with_blocks, "heading_no", "block_no") == [(a, 0, 0), (a, 1, 0), (a, 2, 1), (a, 3, None), (d, 0, 0)]
+    lines = ["one", "two Ж14", "", "four & five"]
+    assert found(catalog.block_lines, "heading_no", "line_no", "line") == [
+        *((a, h, i, line) for h in (0, 1) for i, line in enumerate(lines)), (a, 2, 0, "six"), (d, 0, 0, "1"),
+    ]
+    assert found(catalog.pages_with_tag, "has_h1", "has_h2") == [(a, True, True), ("20240102_b.htm", False, False), ("20240103_c.htm", True, False), (d, False, True)]
+    courses = catalog.parse_course_headings(spark, folder).where(f"page_name = '{a}'").collect()
+    assert [(r.group_name, r.cp, round(r.length_km, 2)) for r in courses] == [("М21 элита", 18, 7.4)]
+    texts = {r.page_name: r.html for r in catalog.decode_pages(spark, folder).collect()}
+    assert {name: text for name, text in texts.items() if text is not None} == pages
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_every_page_is_either_rejected_or_counted(spark, scale):
     data = os.path.join(os.environ["TEST_DATA_DIR"], scale)
