@@ -1,4 +1,4 @@
-"""Page files: listing, latest version per name, and decoding."""
+"""Page files: listing, and the latest version of each name."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.charset import decode_cp1251, has_undefined_byte
 from ..operators.plan import estimated_bytes
-from ..schemas import PAGE_FILE_SCHEMA
 from ..session import new_work_dir
 
 
