@@ -221,33 +221,40 @@ def distances(facts: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Result lines to the nine typed fields; lines that are no result row are dropped.
-
-    Keeps every other input column, plus place_text (the place as printed). One regex
-    replacement per line yields all fields; a line that does not match comes back unchanged.
-    """
-    line = F.col("line")
+def printed_fields(line: Column) -> Column:
+    """The fields of a result line as printed (row, name, qualification, bib, birth year, time, gap, place,
+    team), or NULL for other lines. One regex replacement yields all; it leaves a line that does not match
+    unchanged."""
     fields = F.when(line.rlike(RESULT_TAIL), F.regexp_replace(line, RESULT, _FIELDS))
-    split = computed_once(lines, _f=F.when(fields != line, F.split(fields, _SEP, 9)))
-    return split.where(F.col("_f").isNotNull()).select(
-        *[c for c in lines.columns if c != "line"],
-        F.element_at("_f", 1).try_cast("int").alias("position_number"),
-        F.element_at("_f", 2).alias("full_name"),
-        F.element_at("_f", 9).alias("team"),
-        F.nullif(F.element_at("_f", 3), F.lit("")).alias("qualification"),
-        F.element_at("_f", 4).try_cast("int").alias("bib_number"),
-        F.element_at("_f", 5).try_cast("int").alias("birth_year"),
-        finish_place(F.element_at("_f", 8)).alias("finish_position"),
-        F.element_at("_f", 6).alias("result_time"),
-        F.element_at("_f", 7).alias("time_gap"),
-        F.element_at("_f", 8).alias("place_text"),
-    )
+    return F.when(fields != line, F.split(fields, _SEP, 9))
 
 
-def lines_of(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Block lines of the given pages: page_name, event_date, the page's ``extra`` columns,
-    heading_no, group_name, line_no, line.
+def typed_fields(printed: str) -> list[Column]:
+    """The nine typed fields, and place_text (the place as printed), of a column of printed fields."""
+    return [
+        F.element_at(printed, 1).try_cast("int").alias("position_number"),
+        F.element_at(printed, 2).alias("full_name"),
+        F.element_at(printed, 9).alias("team"),
+        F.nullif(F.element_at(printed, 3), F.lit("")).alias("qualification"),
+        F.element_at(printed, 4).try_cast("int").alias("bib_number"),
+        F.element_at(printed, 5).try_cast("int").alias("birth_year"),
+        finish_place(F.element_at(printed, 8)).alias("finish_position"),
+        F.element_at(printed, 6).alias("result_time"),
+        F.element_at(printed, 7).alias("time_gap"),
+        F.element_at(printed, 8).alias("place_text"),
+    ]
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Result lines to the nine typed fields and place_text; lines that are no result row are dropped.
+    Keeps every other input column."""
+    split = computed_once(lines, _f=printed_fields(F.col("line")))
+    return split.where(F.col("_f").isNotNull()).select(*[c for c in lines.columns if c != "line"], *typed_fields("_f"))
+
+
+def blocks_of(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Result blocks of the given pages: page_name, event_date, the page's ``extra`` columns,
+    heading_no, group_name and the block's lines as an array.
 
     Headings and block texts are computed once per page; each heading then splits only its
     own block, so no exploded row carries the other blocks of the page.
@@ -273,14 +280,13 @@ def lines_of(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             )
         ).alias("h"),
     )
-    return per_heading.select(
-        "page_name",
-        "event_date",
-        *extra,
-        F.col("h.heading_no").alias("heading_no"),
-        F.col("h.group_name").alias("group_name"),
-        F.posexplode("h.lines").alias("line_no", "line"),
-    )
+    return per_heading.select("page_name", "event_date", *extra, "h.heading_no", "h.group_name", "h.lines")
+
+
+def lines_of(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of the result blocks: the columns of ``blocks_of`` with line_no and line."""
+    blocks = blocks_of(facts, extra)
+    return blocks.select(*[c for c in blocks.columns if c != "lines"], F.posexplode("lines").alias("line_no", "line"))
 
 
 RESULT_COLUMNS = [
