@@ -195,16 +195,17 @@ def events(facts: DataFrame) -> DataFrame:
     )
 
 
-def course_headings(facts: DataFrame) -> DataFrame:
-    """Headings that read as courses: page_name, heading_no, group_name (cut to 20), cp,
-    length_km. Headings whose length is no number give no row."""
-    heads = facts.select("page_name", "event_date", F.explode(markup.headings_of(F.col("elements"))).alias("h"))
+def course_headings(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Headings that read as courses: page_name, the page's ``extra`` columns, heading_no, group_name
+    (cut to 20), cp, length_km. Headings whose length is no number give no row."""
+    heads = facts.select("page_name", "event_date", *extra, F.explode(markup.headings_of(F.col("elements"))).alias("h"))
     heading = F.col("h.heading")
     return (
         heads.where(course_match(heading))
         .select(
             "page_name",
             "event_date",
+            *extra,
             F.col("h.heading_no").alias("heading_no"),
             *[c.alias(name) for name, c in course_key(heading).items()],
         )
@@ -212,11 +213,12 @@ def course_headings(facts: DataFrame) -> DataFrame:
     )
 
 
-def distances(facts: DataFrame) -> DataFrame:
-    """Raw courses: distinct (event_date, group_name, cp, length_km) within each page."""
+def distances(facts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw courses: distinct (event_date, group_name, cp, length_km) within each page, with the page's
+    ``extra`` columns."""
     return (
-        course_headings(extractable(facts).where("has_h2"))
-        .select("page_name", "event_date", "group_name", "cp", "length_km")
+        course_headings(extractable(facts).where("has_h2"), extra)
+        .select("page_name", "event_date", "group_name", "cp", "length_km", *extra)
         .dropDuplicates(["page_name", "event_date", "group_name", "cp", "length_km"])
     )
 
