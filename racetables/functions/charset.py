@@ -32,6 +32,11 @@ def has_undefined_byte(content: Column) -> Column:
     return F.instr(F.decode(content, "ISO-8859-1"), chr(UNDEFINED_BYTE)) > 0
 
 
+def characters(content: Column) -> Column:
+    """One character for each byte, in Windows-1251; the undefined byte becomes a control character."""
+    return F.translate(F.decode(content, "ISO-8859-1"), _SOURCE, _TARGET)
+
+
 def decode_cp1251(content: Column) -> Column:
     """Bytes decoded as Windows-1251; NULL when they hold the undefined byte 0x98."""
     latin = F.decode(content, "ISO-8859-1")
