@@ -1,16 +1,16 @@
-"""Find licences in texts by their rarest words.
+"""Find licences in texts by an index of the templates' rarest words and their positions.
 
-A word that few documents hold says most about where a licence may stand. A notice, and the key
-phrase of a licence template, is looked for only where its rarest word stands. A template counts
-only if its key phrase stands in it in full, so it is compared word by word at every start that
-has the phrase inside, however many licences a text holds.
+A word that few documents hold says most about where a licence may stand. Each rare word of a text
+proposes the starts at which a template would have it in that place. Starts on which enough rare words
+agree are compared word by word, and count only if the template's key phrase stands there in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,12 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike", "creative commons attribution sharealike"),
 ]
+#: A template is found where more than this share of it, by weight, stands in place.
 LEAST_COVERED = 0.6
+#: The index holds the rarest words of each template, up to this share of its weight. As it and LEAST_COVERED
+#: add up to more than 1, no start that counts can do without them.
+INDEXED = 0.7
+Templates = list[tuple[str, str, str]]
 
 #: A to Z become a to z, other ASCII characters but digits and letters become blanks.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -46,54 +51,86 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def vocabulary(templates: Templates) -> frozenset[bytes]:
+    """All words of the notices and templates."""
+    return frozenset(w for phrase in [*NOTICES, *(x for _, *wordings in templates for x in wordings)] for w in words_of(phrase))
+
+
+class Template:
+    """A licence's wording with its words' weights, and the postings of its rarest words."""
+
+    def __init__(self, label: str, wording: str, key: str, weight: Callable[[bytes], float]) -> None:
+        self.label, self.words, self.key = label, words_of(wording), tuple(words_of(key))
+        self.weights = [weight(w) for w in self.words]
+        self.total = sum(self.weights)
+        self.postings: dict[bytes, list[int]] = {}
+        indexed = 0.0
+        for i in sorted(range(len(self.words)), key=lambda i: -self.weights[i]):
+            if indexed < INDEXED * self.total:
+                self.postings.setdefault(self.words[i], []).append(i)
+                indexed += self.weights[i]
+        #: What the rare words in place must weigh if all the others are in place too.
+        self.needed = LEAST_COVERED * self.total - (self.total - indexed) - 1e-9
+
+    def starts(self, places: dict[bytes, list[int]]) -> list[int]:
+        """Starts on which enough rare words agree, from the places of each word."""
+        agreed: dict[int, float] = defaultdict(float)
+        for word, positions in self.postings.items():
+            for i in positions:
+                for place in places[word]:
+                    agreed[place - i] += self.weights[i]
+        return [start for start, weight in agreed.items() if weight >= self.needed]
+
+    def covered(self, words: list[bytes], start: int) -> float:
+        """The share of the template, by weight, that stands in place if it starts at ``start``."""
+        cut = max(0, -start)  # words of the template that would stand before the text
+        here = words[start + cut : max(0, start + len(self.words))]
+        return sum(x for x, a, b in zip(self.weights[cut:], self.words[cut:], here, strict=False) if a == b) / self.total
+
+
 class RareWordIndex:
-    """The phrases that name licences by their rarest words, and the templates' words, weighted by
-    how few documents hold each word."""
+    """Notices and templates by their rarest words, weighted by how few documents hold each word."""
 
-    def __init__(self, documents: int, holding: dict[bytes, int]) -> None:
+    def __init__(self, documents: int, holding: dict[bytes, int], templates: Templates = TEMPLATES) -> None:
         self.weight = lambda word: math.log((documents + 1) / (holding.get(word, 0) + 1)) + 1e-3
+        self.vocabulary = vocabulary(templates)
         self.notices = [(tuple(words_of(phrase)), label) for phrase, label in NOTICES.items()]
-        self.templates = [(label, words_of(wording), tuple(words_of(key))) for label, wording, key in TEMPLATES]
-        self.weights = [[self.weight(w) for w in wording] for _, wording, _ in self.templates]
-        phrases = {phrase for phrase, _ in self.notices} | {key for _, _, key in self.templates}
+        self.templates = [Template(*template, self.weight) for template in templates]
+        phrases = {phrase for phrase, _ in self.notices} | {t.key for t in self.templates}
         self.anchors = {phrase: max(range(len(phrase)), key=lambda i, p=phrase: self.weight(p[i])) for phrase in phrases}
 
-    def find_phrases(self, words: list[bytes]) -> dict[tuple[bytes, ...], list[int]]:
-        """Every place where a notice or key phrase stands in full."""
-        present = VOCABULARY.intersection(words)
-        possible = {phrase: anchor for phrase, anchor in self.anchors.items() if present.issuperset(phrase)}
-        if not possible:
-            return {}
-        places: dict[bytes, list[int]] = {phrase[anchor]: [] for phrase, anchor in possible.items()}
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
+        """Where notices stand, with their labels, and how much of each licence's templates was found."""
+        present = self.vocabulary.intersection(words)
+        phrases = {phrase: anchor for phrase, anchor in self.anchors.items() if present.issuperset(phrase)}
+        if not phrases:
+            return [], {}
+        templates = [t for t in self.templates if t.key in phrases]
+        places: dict[bytes, list[int]] = {phrase[anchor]: [] for phrase, anchor in phrases.items()}
+        places.update((word, []) for t in templates for word in t.postings)
         for place, word in enumerate(words):
             if word in places:
                 places[word].append(place)
-        return {
+        found = {
             phrase: [p - anchor for p in places[phrase[anchor]] if p >= anchor and tuple(words[p - anchor : p - anchor + len(phrase)]) == phrase]
-            for phrase, anchor in possible.items()
+            for phrase, anchor in phrases.items()
         }
-
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """Where notices stand, with their labels, and how much of each template was found."""
-        found = self.find_phrases(words)
         notices = sorted((place, label) for phrase, label in self.notices for place in found.get(phrase, ()))
         covered: dict[str, float] = {}
-        for (label, wording, key), weights in zip(self.templates, self.weights, strict=True):
-            total = sum(weights)
-            for start in {place - i for place in found.get(key, ()) for i in range(len(wording) - len(key) + 1)}:
-                cut = max(0, -start)  # words of the template that would stand before the text
-                here = words[start + cut : start + len(wording)]
-                share = sum(x for x, a, b in zip(weights[cut:], wording[cut:], here, strict=False) if a == b) / total
-                if share > max(LEAST_COVERED, covered.get(label, 0)):
-                    covered[label] = share
+        for template in templates:
+            keys = found[template.key]
+            for start in template.starts(places) if keys else ():
+                first = bisect_left(keys, start)  # the key phrase must stand within the template
+                if first < len(keys) and keys[first] <= start + len(template.words) - len(template.key):
+                    share = template.covered(words, start)
+                    if share > max(LEAST_COVERED, covered.get(template.label, 0)):
+                        covered[template.label] = share
         return notices, covered
 
 
-VOCABULARY = frozenset(w for phrase in [*NOTICES, *(t[1] for t in TEMPLATES)] for w in words_of(phrase))
-
-
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Scan whole texts of ``docs`` (doc_id, text) for licences.
+def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES) -> DataFrame:
+    """Scan whole texts of ``docs`` (doc_id, text) for the short notices and ``templates``: label, wording
+    of any length, and the key phrase in it that must stand in full.
 
     Returns for every row: doc_id, n_words, n_base (places of the short notices), first_word and
     last_word (the smallest and largest of those places, in words from 0, else null), base_labels
@@ -101,11 +138,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the largest share of a template found, by weight). Null and empty texts have no words.
     """
 
+    words_sought = vocabulary(templates)
+
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                holding.update(VOCABULARY.intersection(words_of(text.as_py())))
+                holding.update(words_sought.intersection(words_of(text.as_py())))
                 holding[b""] += 1
         yield pa.RecordBatch.from_pydict({"word": pa.array(holding, pa.binary()), "n": pa.array(holding.values(), pa.int64())})
 
@@ -114,7 +153,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     documents = holding.pop(b"", 0)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = RareWordIndex(documents, holding)
+        index = RareWordIndex(documents, holding, templates)
         for batch in batches:
             rows = []
             for text in batch.column("text"):

@@ -320,6 +320,17 @@ def test_licence_wording_equals_a_comparison_at_every_start():
     assert index.scan(texts[0])[1].keys() == {label for label, _, _ in licenses.TEMPLATES}
 
 
+def test_long_licence_given_as_a_template(spark):
+    # Made up for the test: a licence of 2,000 words, of which texts hold all, four fifths or half in place.
+    wording = [f"w{i % 700}" if i % 3 else "the" for i in range(2000)]
+    wording[900:903] = key = ["own", "key", "phrase"]
+    without = lambda n: " ".join(w if i % 10 >= n or w in key else "x" for i, w in enumerate(wording))
+    texts = ["so " * 50 + without(0), without(2) + " end", without(5), without(0).replace("own key", "own  new key"), " ".join(wording[100:]), None, "own key phrase"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(docs, [("house", " ".join(wording), " ".join(key))])
+    assert {r.doc_id for r in found.collect() if r.labels == "house"} == {0, 1, 4}
+
+
 def test_share_of_capitals_counts_the_whole_text():
     for text in ("Ab", "É" + "é" * 4096, "aB" * 4095, "x" * 8190 + "Y", "Ab c" * 5000, "a" * 9000 + "ÀB" * 3000):
         assert toxicity.features(text, frozenset())[5] == sum(c.isupper() for c in text) / len(text)
