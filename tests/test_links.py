@@ -48,3 +48,10 @@ def test_results_are_shuffled_before_they_meet_their_events(spark, folder, shuff
     assert carried and not any({"event_name", "full_name"} <= columns for columns in carried)
     assert Counter((r.full_name, r.group_name, r.cp) for r in found.collect()) == {
         ("Иванов Иван", "М21", 18): 60, ("Иванов Иван", "М21", 19): 60, ("Петрова Анна", "Ж21", 15): 30, ("Сидорова Ольга", "Ж21", 15): 30}
+
+
+def test_facts_are_not_shuffled(spark, folder, shuffled):
+    found = catalog.link_results_to_participants(spark, folder)
+    carried = shuffled(found)
+    assert carried and not any({"event_name", "full_name"} <= columns for columns in carried)
+    assert Counter((r.full_name, r.cp) for r in found.collect()) == {("Иванов Иван", 18): 60, ("Иванов Иван", 19): 60, ("Петрова Анна", 15): 30}
