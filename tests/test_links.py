@@ -55,3 +55,11 @@ def test_facts_are_not_shuffled(spark, folder, shuffled):
     carried = shuffled(found)
     assert carried and not any({"event_name", "full_name"} <= columns for columns in carried)
     assert Counter((r.full_name, r.cp) for r in found.collect()) == {("Иванов Иван", 18): 60, ("Иванов Иван", 19): 60, ("Петрова Анна", 15): 30}
+
+
+def test_repeats_are_counted_before_they_meet_their_events(spark, folder, shuffled):
+    found = catalog.check_unique(spark, folder)
+    carried = shuffled(found)
+    assert carried and not any({"event_name", "full_name"} <= columns for columns in carried)
+    rows = found.collect()
+    assert len(rows) == 60 and {(r.full_name, r.n) for r in rows} == {("Иванов Иван", 2)} and len({(r.event_name, r.cp) for r in rows}) == 60
