@@ -63,3 +63,11 @@ def test_repeats_are_counted_before_they_meet_their_events(spark, folder, shuffl
     assert carried and not any({"event_name", "full_name"} <= columns for columns in carried)
     rows = found.collect()
     assert len(rows) == 60 and {(r.full_name, r.n) for r in rows} == {("Иванов Иван", 2)} and len({(r.event_name, r.cp) for r in rows}) == 60
+
+
+def test_large_results_meet_their_events_in_many_tasks(spark, folder, monkeypatch):
+    results, events = (spark.read.parquet(f"{folder}/raw_{name}.parquet") for name in ("results", "events"))
+    monkeypatch.setattr(joins, "FANNED_BYTES_PER_TASK", joins.estimated_bytes(results) // 100)
+    linked = link.link_results_to_events(results, events)
+    assert linked.rdd.getNumPartitions() >= 100
+    assert linked.count() == 5 * 30
