@@ -1,6 +1,8 @@
 """Links on dates with many events: right rows, and only results are shuffled, not every pair."""
 
 import datetime
+import glob
+import os
 import re
 from collections import Counter
 
@@ -8,7 +10,10 @@ import pytest
 
 from racetables import catalog
 from racetables.operators import joins, link
+from racetables.operators.normalize import normalize
+from racetables.plans.load import load_batch
 from racetables.session import new_work_dir
+from racetables.sources.warehouse import Warehouse
 
 DAY = datetime.date(2024, 5, 12)
 
@@ -71,3 +76,15 @@ def test_large_results_meet_their_events_in_many_tasks(spark, folder, monkeypatc
     linked = link.link_results_to_events(results, events)
     assert linked.rdd.getNumPartitions() >= 100
     assert linked.count() == 5 * 30
+
+
+def test_load_stages_each_fact_once(spark, folder):
+    work = new_work_dir(spark, "staged-once")
+    wh = Warehouse(spark, f"{work}/warehouse")
+    batch = normalize(*[spark.read.parquet(f"{folder}/raw_{name}.parquet") for name in ("events", "distances", "results")])
+    batch["results"] = batch["results"].where("position_number <> 4")
+    assert load_batch(wh, batch, "first").count() == 30
+    assert spark.read.parquet(f"{wh.root}/set_aside").groupBy("reason").count().collect() == [("repeated", 120)]
+    staged = glob.glob(f"{wh.root}/_loads/*/new/*".replace("file:", ""))
+    assert [os.path.basename(path) for path in staged if "full_name" in spark.read.parquet(path).columns and spark.read.parquet(path).count() >= 30] == ["race_results"]
+    assert load_batch(wh, batch, "again").count() == 0
