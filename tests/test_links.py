@@ -86,5 +86,6 @@ def test_load_stages_each_fact_once(spark, folder):
     assert load_batch(wh, batch, "first").count() == 30
     assert spark.read.parquet(f"{wh.root}/set_aside").groupBy("reason").count().collect() == [("repeated", 120)]
     staged = glob.glob(f"{wh.root}/_loads/*/new/*".replace("file:", ""))
-    assert [os.path.basename(path) for path in staged if "full_name" in spark.read.parquet(path).columns and spark.read.parquet(path).count() >= 30] == ["race_results"]
+    assert [os.path.basename(path) for path in staged if "full_name" in spark.read.parquet(path).columns and spark.read.parquet(path).count() >= 30] == []
+    assert "race_results" not in map(os.path.basename, staged) and wh.read("race_results").count() == 30
     assert load_batch(wh, batch, "again").count() == 0
