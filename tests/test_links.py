@@ -12,6 +12,7 @@ from racetables import catalog
 from racetables.operators import joins, link
 from racetables.operators.normalize import normalize
 from racetables.plans.load import load_batch
+from racetables.plans.seasons import stored_results
 from racetables.session import new_work_dir
 from racetables.sources.warehouse import Warehouse
 
@@ -78,6 +79,15 @@ def test_large_results_meet_their_events_in_many_tasks(spark, folder, monkeypatc
     assert linked.count() == 5 * 30
 
 
+def test_stored_results_are_shuffled_without_their_events(spark, folder, shuffled):
+    wh = Warehouse(spark, f"{new_work_dir(spark, 'named-results')}/warehouse")
+    added = load_batch(wh, normalize(*[spark.read.parquet(f"{folder}/raw_{name}.parquet") for name in ("events", "distances", "results")]), "all")
+    found = stored_results(wh)
+    carried = shuffled(found)
+    assert carried and not any({"event_name", "result_time"} <= columns for columns in carried)
+    assert found.count() == 30 and Counter(found.collect()) == Counter(added.collect())
+
+
 def test_load_stages_each_fact_once(spark, folder):
     work = new_work_dir(spark, "staged-once")
     wh = Warehouse(spark, f"{work}/warehouse")
