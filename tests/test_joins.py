@@ -4,7 +4,11 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from racetables.operators import joins
 from racetables.operators.joins import null_safe_join, salted_join
+from racetables.plans.load import is_repeated, with_claims
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +38,22 @@ def test_null_safe_salted_equals_null_safe(sides, how):
     got = Counter(map(tuple, salted_join(big, small, ["k1", "k2"], how, salts=4, null_safe=True).collect()))
     want = Counter(map(tuple, null_safe_join(big, small, ["k1", "k2"], how).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salts_that_follow_the_rows_equal_plain(sides, how, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    big, small = sides
+    got = Counter(map(tuple, salted_join(big, small, ["k1", "k2"], how, salts=None).collect()))
+    want = Counter(map(tuple, big.join(small, ["k1", "k2"], how).collect()))
+    assert got == want
+
+
+def test_results_carry_the_claims_on_their_own_event_only(spark):
+    schema = "event_date date, group_name string, full_name string, birth_year int, own_event struct<event_name: string, city: string>"
+    events = [("A", None), ("A", None), ("B", "x"), ("C", "x"), None]
+    rows = spark.createDataFrame([(None, "M", "N", 1990, e) for e in events], schema).withColumn("event_date", F.lit("2024-05-01").cast("date"))
+    claimed = with_claims(rows).where("own_event IS NOT NULL")
+    assert {r.own_event.event_name: [c.n for c in r.claims] for r in claimed.collect()} == {"A": [3], "B": [2], "C": [2]}
+    facts = with_claims(rows.where("own_event IS NOT NULL")).select("*", "own_event.event_name", "own_event.city")
+    assert Counter(r.event_name for r in facts.where(is_repeated(facts)).collect()) == {"A": 2}
