@@ -84,7 +84,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS)
         row = 0
         for batch in batches:
             for part in slices(batch):
-                ids, ends = with_end(*encoder(tokenizer).encode(part.column("text").to_pylist()))
+                ids, ends = with_end(*encoder(tokenizer).encode(part.column("text")))
                 data, totals = ids.astype("<u4").tobytes(), np.diff(ends, prepend=0)
                 pieces = -(-totals // size)
                 doc = np.repeat(np.arange(len(totals)), pieces)

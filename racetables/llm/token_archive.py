@@ -49,7 +49,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> No
 
         for batch in batches:
             for piece in slices(batch):
-                found, ends = with_end(*encode.encode(piece.column("text").to_pylist()), end_id)
+                found, ends = with_end(*encode.encode(piece.column("text")), end_id)
                 ids.append(found)
                 docs += piece.column("doc_id").to_pylist()
                 lengths += np.diff(ends, prepend=0).tolist()

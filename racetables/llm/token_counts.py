@@ -73,7 +73,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, breaks: Column | None
         for batch in batches:
             for part in slices(batch):
                 data, offsets = buffers(part.column("text"))
-                ids, _ = encoder(tokenizer).encode(part.column("text").to_pylist())
+                ids, _ = encoder(tokenizer).encode(part.column("text"))
                 lengths = token_bytes(tokenizer)[ids]
                 starts, owner = _given_starts(data, offsets, part.column("breaks")) if given else _line_starts(data, offsets)
                 owner = np.concatenate([np.arange(part.num_rows), owner])

@@ -67,6 +67,22 @@ def test_tokens_equal_those_of_whole_texts():
     assert all(small.encode([text])[0].tolist() == ids_of(text)[:-1].tolist() for text in texts)
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    encode = TextEncoder(TOKENIZER)
+    text = "One word, a word. Her word! Из слово, слово."
+    assert encode.encode([text])[0].tolist() == ids_of(text)[:-1].tolist()
+    assert [piece for piece in encode.codes if "word" in piece or "слово" in piece] == [" word", " слово"]
+
+
+def test_pieces_of_random_texts_give_the_ids_of_the_library():
+    # Made up for the test: white space of all kinds between words, marks, parts of words and a special token.
+    parts = ["a", "Ze", "é", "ж", "ʰ", "\u0301", "1", ".", ",", "'", "'s", '"', "|", "<|endoftext|>", " ", " ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000", "、", "…", "漢", "😀", "Â", "\u200b"]
+    texts = ["".join(RANDOM.choice(parts, n)) for n in RANDOM.integers(0, 14, 3000)] + [None, ""]
+    for kind in (pa.string(), pa.large_string()):
+        ids, ends = TextEncoder(TOKENIZER).encode(pa.array(["left out", *texts], kind)[1:])
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [ids_of(text)[:-1].tolist() for text in texts]
+
+
 def test_exact_copies(docs, empty):
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for _, text, _ in ROWS]
     keep = {t: min((i for (i, *_), n in zip(ROWS, normal, strict=True) if n == t and i is not None), default=None) for t in normal}
